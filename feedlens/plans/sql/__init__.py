@@ -6,7 +6,8 @@ The cleaning statements (clean_pin, clean_geo, clean_user), the placeholder
 list and the age bands are shared views; :func:`reference_sql` prefixes them
 as common table expressions so that every query's text is self-contained.
 These statements are the independent statement of the results that the tests
-compare the Spark plans with.
+compare the Spark plans with. Statements over other tables (pin_source,
+geo_source, user_source) name them directly.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ QUERIES = (
     "feed_health",
     "unmatched_pin_keys",
     "record_send_counts",
+    "topic_landing",
+    "scan_topic_json",
+    "source_row_at_offset",
+    "sample_aligned",
 )
 
 
@@ -47,11 +52,16 @@ def reference_sql(name: str) -> str:
     """Self-contained DuckDB statement of query ``name``."""
     if name not in QUERIES:
         raise KeyError(name)
-    if name in SHARED_VIEWS:
-        views = SHARED_VIEWS[: SHARED_VIEWS.index(name)]
-    else:
-        views = SHARED_VIEWS
     body = sql_text(name)
+    needed = set()
+    texts = [body]
+    while texts:
+        text = texts.pop()
+        for view in SHARED_VIEWS:
+            if view != name and view not in needed and re.search(rf"\b{view}\b", text):
+                needed.add(view)
+                texts.append(sql_text(view))
+    views = [view for view in SHARED_VIEWS if view in needed]
     ctes = [f"{view} AS (\n{sql_text(view)}\n)" for view in views]
     match = re.match(r"(?is)^(\s*--[^\n]*\n)*\s*WITH\s+", body)
     if match:

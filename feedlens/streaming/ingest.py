@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.functions.records import decode_payload
-from feedlens.plans.cleaning import clean_messages
+from feedlens.plans.cleaning import clean_messages, parse_messages
 from feedlens.schemas import FEEDS, RECORD_LOG_SCHEMA, STREAM_NAMES
 
 STREAM_TABLES = {"pin": "pin_stream_table", "geo": "geo_stream_table", "user": "user_stream_table"}
@@ -56,6 +56,12 @@ def decode_feed(records: DataFrame, feed: str, keep: Sequence[str] = ()) -> Data
     return clean_messages(texts, feed, "_text", keep)
 
 
+def decode_raw_feed(records: DataFrame, feed: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Kept columns plus the feed's declared fields as text, decoded from record payloads."""
+    texts = records.select(*keep, decode_payload(F.col("data")).alias("_text"))
+    return parse_messages(texts, feed, "_text", keep)
+
+
 def append_stream(
     rows: DataFrame,
     path: str,
