@@ -38,21 +38,14 @@ def _pick(df: DataFrame, groups: Sequence[str], order: str, weight: str, target:
     return df.where((F.col("_upto") >= F.col(target)) & (F.col("_upto") - F.col(weight) < F.col(target)))
 
 
-def weighted_lower_median(
-    df: DataFrame, groups: Sequence[str], value: str, weight: str, out: str
-) -> DataFrame:
-    """Per group: the lower median of integer ``value`` where each row counts ``weight`` times.
+def _value_weights(df: DataFrame, groups: Sequence[str], value: str, weight: str) -> DataFrame:
+    """One row per (group, value) with its summed weight; NULL values kept as their own row."""
+    return df.where(F.col(weight) > 0).groupBy(*groups, value).agg(F.sum(weight).alias("_w"))
 
-    Rows with a NULL value or a non-positive weight are ignored; groups with no
-    remaining rows are absent from the result.
-    """
-    groups = list(groups)
-    base = (
-        df.where(F.col(value).isNotNull() & (F.col(weight) > 0))
-        .groupBy(*groups, value)
-        .agg(F.sum(weight).alias("_w"))
-        .withColumn("_bucket", F.shiftright(F.col(value), BUCKET_BITS))
-    )
+
+def _lower_median(weights: DataFrame, groups: Sequence[str], value: str, out: str) -> DataFrame:
+    """Two-pass bucket search over pre-aggregated (group, value, _w) rows with non-NULL values."""
+    base = weights.where(F.col(value).isNotNull()).withColumn("_bucket", F.shiftright(F.col(value), BUCKET_BITS))
     buckets = base.groupBy(*groups, "_bucket").agg(F.sum("_w").alias("_bw"))
     total = F.sum("_bw").over(Window.partitionBy(*groups))
     buckets = buckets.withColumn("_target", ((total + 1) / 2).cast("long"))
@@ -63,10 +56,27 @@ def weighted_lower_median(
     return _pick(inside, groups, value, "_w", "_need").select(*groups, F.col(value).alias(out))
 
 
+def weighted_lower_median(
+    df: DataFrame, groups: Sequence[str], value: str, weight: str, out: str
+) -> DataFrame:
+    """Per group: the lower median of integer ``value`` where each row counts ``weight`` times.
+
+    Rows with a NULL value or a non-positive weight are ignored; groups with no
+    remaining rows are absent from the result.
+    """
+    groups = list(groups)
+    return _lower_median(_value_weights(df, groups, value, weight), groups, value, out)
+
+
 def median_by_group(
     df: DataFrame, groups: Sequence[str], value: str, weight: str, out: str
 ) -> DataFrame:
-    """Every group present in ``df`` with its weighted lower median (NULL when it has no values)."""
-    present = df.select(*groups).distinct()
-    medians = weighted_lower_median(df, groups, value, weight, out)
-    return null_safe_join(present, medians, list(groups), "left")
+    """Every group present in ``df`` with its weighted lower median (NULL when it has no values).
+
+    The (group, value) weights are aggregated once; the list of groups and the
+    median search both read that aggregate, so the input is shuffled once.
+    """
+    groups = list(groups)
+    weights = _value_weights(df, groups, value, weight)
+    present = weights.select(*groups).distinct()
+    return null_safe_join(present, _lower_median(weights, groups, value, out), groups, "left")

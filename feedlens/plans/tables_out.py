@@ -10,6 +10,7 @@ expire.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,23 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def write_tables(tables: dict[str, DataFrame], folder: str, parallel: int = 4) -> dict[str, str]:
+    """Write each table as Parquet to ``<folder>/<name>``; returns the paths by name.
+
+    The writes are independent jobs submitted from ``parallel`` threads, so
+    small report jobs overlap instead of leaving executors idle between them.
+    """
+    paths = {name: f"{folder}/{name}" for name in tables}
+
+    def write(name: str) -> None:
+        tables[name].write.mode("errorifexists").parquet(paths[name])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for future in [pool.submit(write, name) for name in tables]:
+            future.result()
+    return paths
+
+
 def register(spark: SparkSession, name: str, path: str, catalog: bool = False) -> None:
     """Point table ``name`` at the Parquet folder ``path`` (a view, or an external catalog table)."""
     if catalog:
@@ -49,12 +67,8 @@ def publish_tables(
 
     ``folder`` should be new for each run (see :func:`feedlens.workspace.new_run_folder`).
     """
-    paths = {}
     with session_conf(spark, WRITE_SETTINGS):
-        for name, df in tables.items():
-            path = f"{folder}/{name}"
-            df.write.mode("errorifexists").parquet(path)
-            paths[name] = path
+        paths = write_tables(tables, folder)
     for name, path in paths.items():
         register(spark, name, path, catalog)
     return table_counts({name: spark.read.parquet(path) for name, path in paths.items()})
