@@ -33,50 +33,64 @@ def _pick(df: DataFrame, groups: Sequence[str], order: str, weight: str, target:
     running = (
         Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    upto = F.sum(weight).over(running)
-    df = df.withColumn("_upto", upto)
+    df = df.withColumn("_upto", F.sum(weight).over(running))
     return df.where((F.col("_upto") >= F.col(target)) & (F.col("_upto") - F.col(weight) < F.col(target)))
 
 
-def _value_weights(df: DataFrame, groups: Sequence[str], value: str, weight: str) -> DataFrame:
-    """One row per (group, value) with its summed weight; NULL values kept as their own row."""
-    return df.where(F.col(weight) > 0).groupBy(*groups, value).agg(F.sum(weight).alias("_w"))
-
-
-def _lower_median(weights: DataFrame, groups: Sequence[str], value: str, out: str) -> DataFrame:
-    """Two-pass bucket search over pre-aggregated (group, value, _w) rows with non-NULL values."""
-    base = weights.where(F.col(value).isNotNull()).withColumn("_bucket", F.shiftright(F.col(value), BUCKET_BITS))
-    buckets = base.groupBy(*groups, "_bucket").agg(F.sum("_w").alias("_bw"))
-    total = F.sum("_bw").over(Window.partitionBy(*groups))
-    buckets = buckets.withColumn("_target", ((total + 1) / 2).cast("long"))
-    chosen = _pick(buckets, groups, "_bucket", "_bw", "_target").select(
-        *groups, "_bucket", (F.col("_target") - (F.col("_upto") - F.col("_bw"))).alias("_need")
-    )
-    inside = null_safe_join(base, chosen, [*groups, "_bucket"])
-    return _pick(inside, groups, value, "_w", "_need").select(*groups, F.col(value).alias(out))
-
-
-def weighted_lower_median(
+def median_by_group(
     df: DataFrame, groups: Sequence[str], value: str, weight: str, out: str
 ) -> DataFrame:
-    """Per group: the lower median of integer ``value`` where each row counts ``weight`` times.
+    """Every group present in ``df`` with its weighted lower median (NULL when it has no values).
 
-    Rows with a NULL value or a non-positive weight are ignored; groups with no
-    remaining rows are absent from the result.
+    Each row counts ``weight`` times (rows with non-positive weight are
+    ignored). The (group, value) weights are aggregated once and every later
+    step reads that aggregate: NULL values form a bucket of their own that
+    keeps their group in the result without counting towards its median.
     """
     groups = list(groups)
-    return _lower_median(_value_weights(df, groups, value, weight), groups, value, out)
+    base = (
+        df.where(F.col(weight) > 0)
+        .groupBy(*groups, value)
+        .agg(F.sum(weight).alias("_w"))
+        .withColumn("_bucket", F.shiftright(F.col(value), BUCKET_BITS))
+    )
+    counted = F.when(F.col("_bucket").isNotNull(), F.col("_bw")).otherwise(F.lit(0))
+    in_group = Window.partitionBy(*groups)
+    running = in_group.orderBy(F.col("_bucket").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    buckets = (
+        base.groupBy(*groups, "_bucket")
+        .agg(F.sum("_w").alias("_bw"))
+        .select(
+            *groups,
+            "_bucket",
+            counted.alias("_kw"),
+            F.sum(counted).over(in_group).alias("_total"),
+            F.sum(counted).over(running).alias("_upto"),
+        )
+    )
+    target = ((F.col("_total") + 1) / 2).cast("long")
+    crossing = (
+        F.col("_bucket").isNotNull()
+        & (F.col("_upto") >= target)
+        & (F.col("_upto") - F.col("_kw") < target)
+    )
+    no_values = (F.col("_total") == 0) & F.col("_bucket").isNull()
+    # Exactly one row per group: the bucket holding the median, or the NULL bucket.
+    chosen = buckets.where(crossing | no_values).select(
+        *groups, "_bucket", (target - (F.col("_upto") - F.col("_kw"))).alias("_need")
+    )
+    # No filter on ``base`` here: a filter would be pushed into the aggregate's input and
+    # stop this branch from reusing the aggregate computed for ``buckets``. NULL
+    # values sit in the NULL bucket, which never matches a chosen bucket.
+    candidates = null_safe_join(base, chosen.where(F.col("_bucket").isNotNull()), [*groups, "_bucket"])
+    medians = _pick(candidates, groups, value, "_w", "_need").select(*groups, F.col(value).alias(out))
+    return null_safe_join(chosen.select(*groups), medians, groups, "left")
 
 
-def median_by_group(
+def weighted_lower_median(
     df: DataFrame, groups: Sequence[str], value: str, weight: str, out: str
 ) -> DataFrame:
-    """Every group present in ``df`` with its weighted lower median (NULL when it has no values).
-
-    The (group, value) weights are aggregated once; the list of groups and the
-    median search both read that aggregate, so the input is shuffled once.
-    """
-    groups = list(groups)
-    weights = _value_weights(df, groups, value, weight)
-    present = weights.select(*groups).distinct()
-    return null_safe_join(present, _lower_median(weights, groups, value, out), groups, "left")
+    """Per group with at least one non-NULL value: the weighted lower median of ``value``."""
+    return median_by_group(df, groups, value, weight, out).where(F.col(out).isNotNull())
