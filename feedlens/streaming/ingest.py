@@ -15,11 +15,14 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from feedlens.functions.records import decode_payload
 from feedlens.plans.cleaning import clean_messages, parse_messages
 from feedlens.schemas import FEEDS, RECORD_LOG_SCHEMA, STREAM_NAMES
+from feedlens.sources.records import STREAM_PARTITION, stream_folder
 
+FILE_FORMATS = ("parquet", "json", "orc")
 STREAM_TABLES = {"pin": "pin_stream_table", "geo": "geo_stream_table", "user": "user_stream_table"}
 
 
@@ -33,21 +36,30 @@ def read_record_stream(
 ) -> DataFrame:
     """Stream of records from the earliest one, optionally only those of one named stream.
 
-    ``source`` is a record log folder for the file formats. For a broker
-    source pass ``fmt`` (for example "kafka") and its ``options``; the rows must
-    then be mapped to the record columns (binary ``data`` at least) by the caller.
+    ``source`` is a record log folder for the file formats; a named stream is
+    read from its own sub-folder only. For a broker source pass ``fmt`` (for
+    example "kafka") and its ``options``; the rows must then be mapped to the
+    record columns (binary ``data`` at least) by the caller.
     """
     reader = spark.readStream.format(fmt)
-    if fmt in ("parquet", "json", "orc"):
-        reader = reader.schema(RECORD_LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    stream = reader.load(source) if source else reader.load()
-    if stream_name is not None:
-        stream = stream.where(F.col("stream_name") == stream_name)
-    return stream
+    if fmt not in FILE_FORMATS:
+        stream = reader.load(source) if source else reader.load()
+        if stream_name is not None:
+            stream = stream.where(F.col("stream_name") == stream_name)
+        return stream
+    if stream_name is None:
+        return reader.schema(RECORD_LOG_SCHEMA).load(source)
+    fields = [f for f in RECORD_LOG_SCHEMA.fields if f.name != STREAM_PARTITION]
+    stream = reader.schema(StructType(fields)).load(stream_folder(source, stream_name))
+    columns = [
+        F.lit(stream_name).alias(f.name) if f.name == STREAM_PARTITION else F.col(f.name)
+        for f in RECORD_LOG_SCHEMA.fields
+    ]
+    return stream.select(*columns)
 
 
 def decode_feed(records: DataFrame, feed: str, keep: Sequence[str] = ()) -> DataFrame:
