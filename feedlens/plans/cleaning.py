@@ -1,13 +1,21 @@
 """Cleaners: JSON messages in, typed feed rows out.
 
 Each cleaner keeps the row count (no filter, no deduplication) and is a pair of
-projections, so it runs inside one whole-stage-codegen stage on either a batch
-or a streaming DataFrame. ``keep`` names input columns to carry through in front
-of the cleaned ones (offsets, shard ids, arrival times).
+projections, so it runs without a shuffle on either a batch or a streaming
+DataFrame. ``keep`` names input columns to carry through in front of the
+cleaned ones (offsets, shard ids, arrival times).
+
+Cleaned rows are observed (``DataFrame.observe``): every action reports the
+number of messages cleaned and how many had no usable key, under a metric name
+``clean_<feed>_<id>`` unique to the cleaned DataFrame. Spark does not push
+filters through an observation, so a filter on a cleaned column (a NULL key, a
+year range) runs on the cleaned value; pushed beneath the parsing projection it
+would parse every JSON message again, once per reference.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -82,9 +90,18 @@ def clean_user_fields(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 _FIELD_CLEANERS = {"pin": clean_pin_fields, "geo": clean_geo_fields, "user": clean_user_fields}
 
 
+def observe_cleaning(cleaned: DataFrame, feed: str) -> DataFrame:
+    """Attach the metrics 'messages' and 'null_keys' under a unique name ``clean_<feed>_<id>``."""
+    return cleaned.observe(
+        f"clean_{feed}_{uuid.uuid4().hex[:12]}",
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("ind").isNull(), 1)).alias("null_keys"),
+    )
+
+
 def clean_messages(messages: DataFrame, feed: str, text: str = "value", keep: Sequence[str] = ()) -> DataFrame:
     """Parse and clean one feed's JSON messages; one output row per message."""
-    return _FIELD_CLEANERS[feed](parse_messages(messages, feed, text, keep), keep)
+    return observe_cleaning(_FIELD_CLEANERS[feed](parse_messages(messages, feed, text, keep), keep), feed)
 
 
 def clean_pin(messages: DataFrame, text: str = "value", keep: Sequence[str] = ()) -> DataFrame:

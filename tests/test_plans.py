@@ -33,3 +33,9 @@ def test_rank_filters_use_window_group_limit(spark, tables_small):
 def test_scan_reads_only_needed_columns(spark, tables_small):
     plan = physical_plan(from_tables.users_joined_by_year(spark, tables_small))
     assert "ReadSchema: struct<value:string>" in plan
+
+
+@pytest.mark.parametrize("name", ["top_category_by_country", "category_counts_by_year", "top_poster_by_country"])
+def test_each_message_is_parsed_once(spark, tables_small, name):
+    plan = physical_plan(getattr(from_tables, name)(spark, tables_small))
+    assert plan.count("from_json(") == 2, plan
