@@ -86,3 +86,16 @@ def test_draws_follow_the_md5_rule(spark):
     ordered = sorted(keys)
     want = {i: ordered[int(hashlib.md5(f"7:{i}".encode()).hexdigest()[:15], 16) % len(keys)] for i in range(50)}
     assert got == want
+
+
+def test_rows_at_large_offsets_match_small_offset_path(spark):
+    from feedlens.operators import sampling
+
+    keys = list(range(0, 3000, 3)) + [10**9, -5]
+    df = spark.createDataFrame([(k, f"v{k}") for k in keys], "k long, v string").repartition(4)
+    ordered = sorted(keys)
+    for offset, count in [(0, 1), (5, 3), (995, 10), (2000, 2)]:
+        small = [r.k for r in sampling.rows_at_key_positions(df, "k", offset, count).collect()]
+        numbered = sampling.rows_at_key_positions(df, "k", offset, count, top_k_limit=0)
+        large = sorted(r.k for r in numbered.collect())
+        assert small == ordered[offset : offset + count] == large
