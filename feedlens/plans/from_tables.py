@@ -43,67 +43,86 @@ def clean_user(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_category_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Per country, the most-posted category or categories over joined geo and pin messages, ties kept."""
     f = cleaned_feeds(spark, root)
     return reports.top_category_by_country(f["geo"], f["pin"])
 
 
 def category_counts_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Joined geo x pin rows per UTC posting year (2018 on) and category."""
     f = cleaned_feeds(spark, root)
     return reports.category_counts_by_year(f["geo"], f["pin"])
 
 
 def top_poster_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Per country, the distinct posters at the country's highest follower count, ties kept."""
     f = cleaned_feeds(spark, root)
     return reports.top_poster_by_country(f["geo"], f["pin"])
 
 
 def top_poster_overall(spark: SparkSession, root: str) -> DataFrame:
+    """The single most-followed poster with the country of the post."""
     f = cleaned_feeds(spark, root)
     return reports.top_poster_overall(f["geo"], f["pin"])
 
 
 def top_category_by_age_group(spark: SparkSession, root: str) -> DataFrame:
+    """Per author age band, the most-posted category or categories, ties kept."""
     f = cleaned_feeds(spark, root)
     return reports.top_category_by_age_group(f["user"], f["pin"])
 
 
 def median_followers_by_age_group(spark: SparkSession, root: str) -> DataFrame:
+    """Lower median follower count of joined user x pin rows per author age band."""
     f = cleaned_feeds(spark, root)
     return reports.median_followers_by_age_group(f["user"], f["pin"])
 
 
 def users_joined_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """User messages per UTC joining year, 2015 to 2020."""
     return reports.users_joined_by_year(clean_user(spark, root))
 
 
 def median_followers_by_join_year(spark: SparkSession, root: str) -> DataFrame:
+    """Lower median follower count of joined rows per author joining year, 2015 to 2020."""
     f = cleaned_feeds(spark, root)
     return reports.median_followers_by_join_year(f["user"], f["pin"])
 
 
 def median_followers_by_age_and_join_year(spark: SparkSession, root: str) -> DataFrame:
+    """Lower median follower count of joined rows per age band and joining year."""
     f = cleaned_feeds(spark, root)
     return reports.median_followers_by_age_and_join_year(f["user"], f["pin"])
 
 
 def unique_category_counts_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct post keys per UTC posting year (2018 on) and category."""
     f = cleaned_feeds(spark, root)
     return reports.unique_category_counts_by_year(f["geo"], f["pin"])
 
 
 def enriched_posts(spark: SparkSession, root: str) -> DataFrame:
+    """One row per distinct combination of a key's pin, geo and user values."""
     f = cleaned_feeds(spark, root)
     return reports.enriched_posts(f["pin"], f["geo"], f["user"])
 
 
 def feed_health(spark: SparkSession, root: str) -> DataFrame:
+    """Messages, unparseable values, NULL keys, distinct keys and redeliveries per landed topic."""
     return health.feed_health(read_topics(spark, root))
 
 
 def unmatched_pin_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Pin keys without a geo or a user record, which the joined reports drop."""
     f = cleaned_feeds(spark, root)
     return health.unmatched_pin_keys(f["pin"], f["geo"], f["user"])
 
 
 def record_send_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How many keys were received exactly m times, per feed and m."""
     return health.record_send_counts(cleaned_feeds(spark, root))
+
+
+def topic_partition_skew(spark: SparkSession, root: str) -> DataFrame:
+    """Messages, distinct keys and share of the topic per bus partition."""
+    return health.topic_partition_skew(read_topics(spark, root))

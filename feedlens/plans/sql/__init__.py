@@ -36,6 +36,7 @@ QUERIES = (
     "feed_health",
     "unmatched_pin_keys",
     "record_send_counts",
+    "topic_partition_skew",
     "topic_landing",
     "scan_topic_json",
     "source_row_at_offset",
