@@ -23,7 +23,7 @@ def _key(feed: str) -> str:
     return KEY_FIELD[feed]
 
 
-def _partition_key(df: DataFrame, partition_key: str | None) -> Column:
+def _partition_key(partition_key: str | None) -> Column:
     if partition_key is None:
         return F.lit(DEFAULT_PARTITION_KEY)
     return F.col(partition_key).cast("string")
@@ -51,7 +51,7 @@ def stream_envelopes(sources: dict[str, DataFrame], partition_key: str | None =
             df.select(
                 F.lit(feed).alias("feed"),
                 F.col(_key(feed)).cast("long").alias("ind"),
-                stream_envelope(df, F.lit(STREAM_NAMES[feed]), _partition_key(df, key)).alias("envelope"),
+                stream_envelope(df, F.lit(STREAM_NAMES[feed]), _partition_key(key)).alias("envelope"),
             )
         )
     return reduce(DataFrame.unionByName, parts)
@@ -78,7 +78,7 @@ def sampled_records(
         rows = df.select(
             F.col(_key(feed)).alias("_ind"),
             row_json(df).alias("_json"),
-            _partition_key(df, key).alias("partition_key"),
+            _partition_key(key).alias("partition_key"),
         )
         picked = draws.where(F.col("feed") == feed).join(rows, F.col("ind") == F.col("_ind"))
         parts.append(

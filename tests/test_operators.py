@@ -8,7 +8,6 @@ from collections import Counter, defaultdict
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from feedlens.operators.quantiles import BUCKET_BITS, median_by_group
 from feedlens.operators.relational import pair_weights, weighted_count

@@ -92,3 +92,39 @@ def test_stream_table_reports_writes_nine_tables(spark, tables_small):
         .groupBy(F.year("date_joined").alias("year"))
         .agg(F.count(F.lit(1)).alias("number_users_joined"))
     )
+
+
+def test_stateful_queries_survive_a_restart(spark, tables_odd):
+    from feedlens.sources.records import append_records, arrival_split
+    from feedlens.streaming.ingest import read_record_stream
+    from feedlens.streaming.stateful import (
+        read_category_counts,
+        read_latest_pins,
+        start_category_counts,
+        start_dedup_ingest,
+        start_upsert_latest_pins,
+    )
+    from feedlens.workspace import new_run_folder
+
+    run = new_run_folder(spark, "stateful-restart-test")
+    log = f"{run}/records"
+    records = read_table(spark, tables_odd, "stream_records")
+    early = arrival_split(records)
+
+    def drain():
+        pins = lambda: read_record_stream(spark, log, STREAM_NAMES["pin"], 1)
+        drain_now = {"availableNow": True}
+        start_category_counts(pins(), f"{run}/counts", f"{run}/ck/counts", drain_now).awaitTermination()
+        start_dedup_ingest(pins(), "pin", f"{run}/dedup", f"{run}/ck/dedup", drain_now).awaitTermination()
+        start_upsert_latest_pins(pins(), f"{run}/latest", f"{run}/ck/latest", drain_now).awaitTermination()
+
+    append_records(records.where(early), log, files=3)
+    drain()
+    append_records(records.where(~early), log, files=3)
+    drain()
+
+    assert rows_of(read_category_counts(spark, f"{run}/counts")) == rows_of(st.stream_category_counts(spark, tables_odd))
+    assert rows_of(spark.read.parquet(f"{run}/dedup").select("shard_id", "sequence_number", *CLEAN_COLUMNS["pin"])) == rows_of(
+        st.stream_dedup_ingest_pin(spark, tables_odd)
+    )
+    assert rows_of(read_latest_pins(spark, f"{run}/latest")) == rows_of(st.upsert_latest_pins(spark, tables_odd))
