@@ -43,9 +43,24 @@ def expand_count_suffix(text: Column) -> Column:
     return out
 
 
-def follower_count(text: Column) -> Column:
-    """Displayed follower count ('512', '37k', '8M') as a 32-bit integer."""
-    return integer_part(expand_count_suffix(text))
+# Follower-count text with an optional k or M suffix, for the multiplying reading.
+SCALED_COUNT_TEXT = r"^\s*([+-]?[0-9]+(\.[0-9]+)?)([kM]?)\s*$"
+
+
+def follower_count(text: Column, scale: bool = False) -> Column:
+    """Displayed follower count ('512', '37k', '8M') as a 32-bit integer.
+
+    By default the suffixes are expanded as text, as the published reports
+    do: '1.5k' reads as '1.5000' and gives 1. With ``scale=True`` the number is
+    multiplied instead, so '1.5k' gives 1500 (fractions of a follower are
+    truncated); values beyond 32 bits give NULL either way.
+    """
+    if not scale:
+        return integer_part(expand_count_suffix(text))
+    number = F.regexp_extract(text, SCALED_COUNT_TEXT, 1).try_cast("decimal(20,6)")
+    suffix = F.regexp_extract(text, SCALED_COUNT_TEXT, 3)
+    factor = F.when(suffix == "k", F.lit(1000)).when(suffix == "M", F.lit(1_000_000)).otherwise(F.lit(1))
+    return (number * factor).try_cast("int")
 
 
 def decimal_number(text: Column) -> Column:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from feedlens.schemas import AGE_BANDS, OPEN_BAND, PLACEHOLDERS
 
@@ -23,6 +24,20 @@ def null_if_placeholder(text: Column, values: Iterable[str] = PLACEHOLDERS) -> C
     return F.when(~text.isin(list(values)), text)
 
 
+def nullify_placeholders(
+    df: DataFrame, values: Iterable[str] = PLACEHOLDERS, subset: Iterable[str] | None = None
+) -> DataFrame:
+    """Apply :func:`null_if_placeholder` to every string column (or to ``subset``) of ``df``."""
+    strings = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    chosen = set(subset) if subset is not None else strings
+    return df.select(
+        *[
+            null_if_placeholder(F.col(f"`{c}`"), values).alias(c) if c in chosen and c in strings else F.col(f"`{c}`")
+            for c in df.columns
+        ]
+    )
+
+
 def join_name(first: Column, last: Column) -> Column:
     """'first last' with one space; NULL when either part is NULL."""
     return F.concat(first, F.lit(" "), last)

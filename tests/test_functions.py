@@ -177,3 +177,24 @@ def test_cleaners_on_odd_messages(spark, ansi):
     assert g[2].coordinates is not None and g[2].coordinates.latitude is None
     assert (u[0].ind, u[0].user_name, u[0].age) == (7, "Ada  Lee", 130)
     assert (u[1].ind, u[1].user_name, u[1].age, u[1].date_joined) == (8, None, 13, None)
+
+
+def test_scaled_follower_counts(spark):
+    values = ["1.5k", "2M", "512", " 7 ", "2K", "1e3", "3000M", None]
+    got = one_column(spark, values, lambda c: follower_count(c, scale=True))
+    assert got == [1500, 2000000, 512, 7, None, None, None, None]
+
+
+def test_dataframe_placeholders_and_sql_over_views(spark):
+    from feedlens.functions.text import nullify_placeholders
+    from feedlens.plans.views import sql_over_views
+
+    df = spark.createDataFrame([("Untitled", "Untitled", 1), ("x", "User Info Error", 2)], "a string, b string, n int")
+    assert [tuple(r) for r in nullify_placeholders(df).collect()] == [(None, None, 1), ("x", None, 2)]
+    assert [tuple(r) for r in nullify_placeholders(df, subset=["b"]).collect()] == [("Untitled", None, 1), ("x", None, 2)]
+    out = sql_over_views(
+        spark,
+        "WITH t AS (SELECT n, a FROM posts) SELECT count(a) AS c FROM (SELECT * FROM t WHERE n > 0) d",
+        posts=nullify_placeholders(df),
+    )
+    assert out.collect()[0].c == 1
