@@ -1,4 +1,4 @@
-"""Seeded draws of post keys that pick the same key in every feed.
+"""Seeded draws of post keys that pick the same key in every feed, and keys by position.
 
 Draw ``i`` takes the first 15 hex digits of MD5('<seed>:<i>') as an integer h
 and picks the key at position h mod K in ascending key order, K being the
@@ -6,19 +6,24 @@ number of keys. The draw depends only on the seed, the draw number and the set
 of keys, not on how the tables are split or stored.
 
 Positions come from :func:`key_ordinals`, which numbers keys without a global
-sort in one task: keys fall into at most ``MAX_BUCKETS`` equal-width key
-ranges, a running sum over the (few) range sizes gives each range's first
-position, and keys are numbered within their range only.
+sort in one task: approximate quantiles of the keys cut them into buckets of
+about ``KEYS_PER_BUCKET`` keys each (at most ``MAX_BUCKETS`` buckets), a
+running sum over the bucket sizes gives each bucket's first position, and keys
+are numbered within their bucket only. Quantile edges keep buckets balanced
+however the keys cluster; the bucket table is small enough to broadcast.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-MAX_BUCKETS = 4096
+KEYS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 65_536
+QUANTILE_ACCURACY = 100_000
 
 
 def draw_hash(seed: int, draw: Column) -> Column:
@@ -27,15 +32,33 @@ def draw_hash(seed: int, draw: Column) -> Column:
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
 
 
-def key_ordinals(keys: DataFrame, key: str, max_buckets: int = MAX_BUCKETS) -> tuple[DataFrame, int]:
+def _bucket_by_quantiles(keys: DataFrame, key: str, buckets: int) -> DataFrame:
+    """``keys`` with a ``_bucket`` number from approximate quantile edges of ``key``.
+
+    Keys are compared as doubles for bucketing only; the mapping is monotone,
+    so numbering within buckets by the exact key stays correct for any bigint.
+    """
+    as_double = keys.withColumn("_key_double", F.col(key).cast("double"))
+    if buckets <= 1:
+        return as_double.withColumn("_bucket", F.lit(0.0))
+    probabilities = [i / buckets for i in range(1, buckets)]
+    edges = as_double.agg(
+        F.percentile_approx("_key_double", probabilities, QUANTILE_ACCURACY).alias("edges")
+    ).first()["edges"]
+    splits = [-math.inf, *sorted(set(edges)), math.inf]
+    return Bucketizer(splits=splits, inputCol="_key_double", outputCol="_bucket").transform(as_double)
+
+
+def key_ordinals(
+    keys: DataFrame, key: str, keys_per_bucket: int = KEYS_PER_BUCKET, max_buckets: int = MAX_BUCKETS
+) -> tuple[DataFrame, int]:
     """(key, ordinal) with ordinals 0..K-1 in ascending order of unique, non-NULL keys; and K."""
     keys = keys.where(F.col(key).isNotNull()).select(key)
-    stats = keys.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    total = int(stats["n"])
+    total = keys.count()
     if total == 0:
         return keys.select(key, F.lit(0).cast("long").alias("ordinal")).limit(0), 0
-    width = max(1, math.ceil((int(stats["hi"]) - int(stats["lo"]) + 1) / max_buckets))
-    bucketed = keys.withColumn("_bucket", F.floor((F.col(key) - F.lit(int(stats["lo"]))) / F.lit(width)))
+    buckets = min(max_buckets, max(1, math.ceil(total / keys_per_bucket)))
+    bucketed = _bucket_by_quantiles(keys, key, buckets)
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     # At most max_buckets rows: the running sum over them is a small single-task window.
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)

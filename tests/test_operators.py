@@ -70,10 +70,14 @@ def test_pair_weights_count_like_the_join(spark, left, right):
 
 
 @SETTINGS
-@given(st.sets(st.integers(-(10**12), 10**12), max_size=80), st.integers(1, 7))
-def test_key_ordinals_number_keys_in_order(spark, keys, buckets):
+@given(
+    st.sets(st.one_of(st.integers(-(10**12), 10**12), st.integers(0, 20), st.integers(2**62, 2**63 - 1)), max_size=80),
+    st.integers(1, 9),
+)
+def test_key_ordinals_number_keys_in_order(spark, keys, per_bucket):
+    # Clustered, spread and very large keys, numbered with small buckets so that many are used.
     df = spark.createDataFrame([(k,) for k in keys], "k long")
-    numbered, total = key_ordinals(df, "k", max_buckets=buckets)
+    numbered, total = key_ordinals(df, "k", keys_per_bucket=per_bucket)
     assert total == len(keys)
     assert sorted((r.ordinal, r.k) for r in numbered.collect()) == list(enumerate(sorted(keys)))
 
