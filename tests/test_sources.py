@@ -132,3 +132,21 @@ def test_schema_inference_reports_every_topic(spark, tables_small):
     assert {r.topic for r in got} == {"pin", "geo", "user"}
     geo = {r.column_name: r.data_type for r in got if r.topic == "geo"}
     assert geo["country"] == "string"
+
+
+def test_geo_record_decoding_matches_python_decoding(spark, tables_odd):
+    records = read_table(spark, tables_odd, "stream_records").where("stream_name = 'post-geo-feed'").collect()
+    fields = ["ind", "timestamp", "latitude", "longitude", "country"]
+    want = Counter()
+    for r in records:
+        text = bytes(r.data).decode("utf-8", errors="replace")
+        try:
+            obj = json.loads(text, parse_float=str, parse_int=str)
+        except ValueError:
+            obj = None
+        if not isinstance(obj, dict):
+            obj = {}
+        values = tuple(None if obj.get(f) is None else str(obj.get(f)) for f in fields)
+        want[(r.shard_id, r.sequence_number, *values)] += 1
+    got = rows_of(from_tables.decode_geo_records(spark, tables_odd))
+    assert got == want
