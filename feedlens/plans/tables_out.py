@@ -34,7 +34,7 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def write_tables(tables: dict[str, DataFrame], folder: str, parallel: int = 4) -> dict[str, str]:
+def write_tables(tables: dict[str, DataFrame], folder: str, parallel: int = 8) -> dict[str, str]:
     """Write each table as Parquet to ``<folder>/<name>``; returns the paths by name.
 
     The writes are independent jobs submitted from ``parallel`` threads, so

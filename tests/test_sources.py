@@ -150,3 +150,13 @@ def test_geo_record_decoding_matches_python_decoding(spark, tables_odd):
         want[(r.shard_id, r.sequence_number, *values)] += 1
     got = rows_of(from_tables.decode_geo_records(spark, tables_odd))
     assert got == want
+
+
+def test_batch_refresh_tables_equal_the_queries(spark, tables_odd):
+    from feedlens.plans import from_tables as queries
+
+    counts = {r.table_name: r.row_count for r in batch_refresh(spark, read_topics(spark, tables_odd), new_run_folder(spark, "refresh-content")).collect()}
+    for name, row_count in counts.items():
+        written = rows_of(spark.table(name))
+        assert written == rows_of(getattr(queries, name)(spark, tables_odd)), name
+        assert sum(written.values()) == row_count
