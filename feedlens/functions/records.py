@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from feedlens.functions.times import MICROS_PER_DAY
 
@@ -29,6 +29,24 @@ def parse_record(text: Column, schema: StructType) -> Column:
     return F.from_json(text, schema)
 
 
+CORRUPT_FIELD = "_corrupt_record"
+
+
+def parse_record_checked(text: Column, schema: StructType) -> Column:
+    """Like :func:`parse_record`, plus a ``_corrupt_record`` field holding text that is not a JSON object.
+
+    The struct itself is NULL for empty or blank text. One parse answers both
+    "which fields" and "was it an object" (see :func:`is_parsed_object`).
+    """
+    checked = StructType([*schema.fields, StructField(CORRUPT_FIELD, StringType(), True)])
+    return F.from_json(text, checked, {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"})
+
+
+def is_parsed_object(parsed: Column) -> Column:
+    """True when a :func:`parse_record_checked` result came from a JSON object."""
+    return parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull()
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text parses as a JSON object; False for other JSON, junk or ''."""
     return F.json_object_keys(text).isNotNull()

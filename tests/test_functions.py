@@ -198,3 +198,17 @@ def test_dataframe_placeholders_and_sql_over_views(spark):
         posts=nullify_placeholders(df),
     )
     assert out.collect()[0].c == 1
+
+
+def test_checked_parse_agrees_with_object_test(spark):
+    from feedlens.functions.records import is_json_object, is_parsed_object, parse_record_checked
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    # Texts made up for the test: objects, truncated objects, other JSON values, blanks.
+    values = ['{"a":1}', "{bad", "", "[1]", '"s"', "{}", '{"a": 1, "b": "x', "123", "null", '[{"a":2}]', " ", "[]", '{"A": 2}']
+    schema = StructType([StructField("a", StringType(), True)])
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    parsed = df.select("v", parse_record_checked(F.col("v"), schema).alias("p"))
+    got = parsed.select(is_parsed_object(F.col("p")), is_json_object(F.col("v")), F.col("p.a")).collect()
+    assert [r[0] for r in got] == [r[1] for r in got] == [True, False, False, False, False, True, False, False, False, False, False, False, True]
+    assert [r[2] for r in got][:1] == ["1"]
