@@ -26,6 +26,34 @@ FILE_FORMATS = ("parquet", "json", "orc")
 STREAM_TABLES = {"pin": "pin_stream_table", "geo": "geo_stream_table", "user": "user_stream_table"}
 
 
+def records_from_kafka(rows: DataFrame) -> DataFrame:
+    """Record columns from Kafka source rows (topic, partition, offset, key, timestamp, value)."""
+    return rows.select(
+        F.col("offset").cast("string").alias("sequence_number"),
+        F.col("topic").alias("stream_name"),
+        F.col("partition").cast("string").alias("shard_id"),
+        F.col("key").cast("string").alias("partition_key"),
+        F.col("timestamp").cast("timestamp_ntz").alias("arrival_at"),
+        F.col("value").alias("data"),
+    )
+
+
+def records_from_kinesis(rows: DataFrame) -> DataFrame:
+    """Record columns from Kinesis source rows (stream, shardId, sequenceNumber, partitionKey, ...)."""
+    return rows.select(
+        F.col("sequenceNumber").alias("sequence_number"),
+        F.col("stream").alias("stream_name"),
+        F.col("shardId").alias("shard_id"),
+        F.col("partitionKey").alias("partition_key"),
+        F.col("approximateArrivalTimestamp").cast("timestamp_ntz").alias("arrival_at"),
+        F.col("data"),
+    )
+
+
+# Source formats whose rows are mapped onto the record columns.
+BROKER_RECORDS = {"kafka": records_from_kafka, "kinesis": records_from_kinesis}
+
+
 def read_record_stream(
     spark: SparkSession,
     source: str,
@@ -37,9 +65,10 @@ def read_record_stream(
     """Stream of records from the earliest one, optionally only those of one named stream.
 
     ``source`` is a record log folder for the file formats; a named stream is
-    read from its own sub-folder only. For a broker source pass ``fmt`` (for
-    example "kafka") and its ``options``; the rows must then be mapped to the
-    record columns (binary ``data`` at least) by the caller.
+    read from its own sub-folder only. For a broker pass ``fmt`` ("kafka" or
+    "kinesis", whose connector must be on the classpath) and its ``options``
+    (subscription, starting position); its rows are mapped onto the record
+    columns. Other formats are returned as loaded.
     """
     reader = spark.readStream.format(fmt)
     if max_files_per_trigger:
@@ -48,6 +77,8 @@ def read_record_stream(
         reader = reader.option(key, value)
     if fmt not in FILE_FORMATS:
         stream = reader.load(source) if source else reader.load()
+        if fmt in BROKER_RECORDS:
+            stream = BROKER_RECORDS[fmt](stream)
         if stream_name is not None:
             stream = stream.where(F.col("stream_name") == stream_name)
         return stream

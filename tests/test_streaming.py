@@ -128,3 +128,26 @@ def test_stateful_queries_survive_a_restart(spark, tables_odd):
         st.stream_dedup_ingest_pin(spark, tables_odd)
     )
     assert rows_of(read_latest_pins(spark, f"{run}/latest")) == rows_of(st.upsert_latest_pins(spark, tables_odd))
+
+
+def test_broker_rows_map_onto_record_columns(spark):
+    import datetime as dt
+
+    from feedlens.schemas import RECORD_LOG_SCHEMA
+    from feedlens.streaming.ingest import decode_feed, records_from_kafka, records_from_kinesis
+
+    # Rows made up for the test, in the column layouts of the two broker sources.
+    payload = bytearray(b'{"ind": 3, "first_name": "Ada", "last_name": "Lee", "age": 30, "date_joined": "2016-01-01 00:00:00"}')
+    when = dt.datetime(2024, 3, 4, 5, 6, 7)
+    kafka = spark.createDataFrame(
+        [(None, payload, "post-user-feed", 2, 41, when, 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int",
+    )
+    kinesis = spark.createDataFrame(
+        [("3", payload, "post-user-feed", "shardId-000000000001", "4930001", when)],
+        "partitionKey string, data binary, stream string, shardId string, sequenceNumber string, approximateArrivalTimestamp timestamp",
+    )
+    for rows in (records_from_kafka(kafka), records_from_kinesis(kinesis)):
+        assert rows.columns == RECORD_LOG_SCHEMA.fieldNames()
+        (user,) = decode_feed(rows, "user").collect()
+        assert (user.ind, user.user_name, user.age) == (3, "Ada Lee", 30)
