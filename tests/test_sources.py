@@ -160,3 +160,13 @@ def test_batch_refresh_tables_equal_the_queries(spark, tables_odd):
         written = rows_of(spark.table(name))
         assert written == rows_of(getattr(queries, name)(spark, tables_odd)), name
         assert sum(written.values()) == row_count
+
+
+def test_refresh_can_register_catalog_tables(spark, tables_small):
+    counts = batch_refresh(spark, read_topics(spark, tables_small), new_run_folder(spark, "refresh-catalog"), catalog=True)
+    names = {r.table_name for r in counts.collect()}
+    catalog = {t.name for t in spark.catalog.listTables() if not t.isTemporary}
+    assert names <= catalog
+    for name in names:
+        spark.catalog.dropTempView(name)
+    assert spark.table("users_joined_by_year").count() > 0
