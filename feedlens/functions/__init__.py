@@ -4,13 +4,15 @@ from feedlens.functions.numbers import decimal_number, expand_count_suffix, foll
 from feedlens.functions.records import (
     decode_payload,
     is_json_object,
+    is_parsed_object,
     parse_record,
+    parse_record_checked,
     row_json,
     stream_envelope,
     timestamp_text,
     topic_envelope,
 )
-from feedlens.functions.text import age_band, join_name, null_if_placeholder, remove_text
+from feedlens.functions.text import age_band, join_name, null_if_placeholder, nullify_placeholders, remove_text
 from feedlens.functions.times import in_utc_years, parse_utc_timestamp, utc_instant, utc_year
 
 __all__ = [
@@ -22,9 +24,12 @@ __all__ = [
     "in_utc_years",
     "integer_part",
     "is_json_object",
+    "is_parsed_object",
     "join_name",
     "null_if_placeholder",
+    "nullify_placeholders",
     "parse_record",
+    "parse_record_checked",
     "parse_utc_timestamp",
     "remove_text",
     "row_json",

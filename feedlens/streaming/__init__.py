@@ -1,0 +1 @@
+"""Structured Streaming: per-feed ingest, restart-safe sinks, redelivery removal, running counts, upserts."""
