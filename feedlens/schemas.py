@@ -123,5 +123,5 @@ RECORD_LOG_SCHEMA = StructType(
     ]
 )
 
-# Partition key used by the original producer for every record.
+# Partition key the service's producer puts on every record unless told otherwise.
 DEFAULT_PARTITION_KEY = "test"

@@ -41,8 +41,8 @@ def topic_envelopes(sources: dict[str, DataFrame]) -> DataFrame:
 def stream_envelopes(sources: dict[str, DataFrame], partition_key: str | None = None) -> DataFrame:
     """(feed, ind, envelope): every source row in the record-stream envelope.
 
-    The partition key is the constant 'test' of the original producer, or the
-    text of column ``partition_key`` (present in every table, such as the key).
+    The partition key is the service producer's constant 'test', or the text
+    of column ``partition_key`` (present in every table, such as the key).
     """
     parts = []
     for feed, df in sources.items():
