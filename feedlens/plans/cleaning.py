@@ -18,76 +18,114 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedlens.functions.numbers import decimal_number, follower_count, integer_part
 from feedlens.functions.records import parse_record
 from feedlens.functions.text import join_name, null_if_placeholder, remove_text
 from feedlens.functions.times import parse_utc_timestamp
-from feedlens.schemas import RAW_FIELDS, SAVE_LOCATION_MARKER, raw_schema
+from feedlens.schemas import CLEAN_COLUMNS, RAW_FIELDS, SAVE_LOCATION_MARKER, raw_schema
 
 _RAW = "_raw"
 
 
-def parse_messages(messages: DataFrame, feed: str, text: str = "value", keep: Sequence[str] = ()) -> DataFrame:
-    """Kept columns plus the feed's raw fields, all as text, parsed from JSON column ``text``."""
-    parsed = messages.select(*keep, parse_record(F.col(text), raw_schema(feed)).alias(_RAW))
-    return parsed.select(*keep, *[F.col(f"{_RAW}.{name}").alias(name) for name in RAW_FIELDS[feed]])
+def parse_messages(
+    messages: DataFrame,
+    feed: str,
+    text: str = "value",
+    keep: Sequence[str] = (),
+    fields: Sequence[str] | None = None,
+) -> DataFrame:
+    """Kept columns plus raw fields, all as text, parsed from JSON column ``text``.
 
-
-def clean_pin_fields(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Typed pin rows from raw pin fields.
-
-    The key and follower count become integers (suffixes k and M expanded as
-    text first), the save-location marker is removed wherever it occurs, and
-    every text column equal to a placeholder becomes NULL.
+    ``fields`` limits the parse to those raw fields (all of the feed's by
+    default); the JSON reader then skips the others without building strings.
     """
-    text_cols = [c for c in RAW_FIELDS["pin"] if c not in ("index", "follower_count", "save_location")]
-    cleaned = {c: null_if_placeholder(F.col(c)) for c in text_cols}
-    cleaned["save_location"] = null_if_placeholder(remove_text(F.col("save_location"), SAVE_LOCATION_MARKER))
-    return raw.select(
-        *keep,
-        integer_part(F.col("index")).alias("ind"),
-        cleaned["unique_id"].alias("unique_id"),
-        cleaned["title"].alias("title"),
-        cleaned["description"].alias("description"),
-        follower_count(F.col("follower_count")).alias("follower_count"),
-        cleaned["poster_name"].alias("poster_name"),
-        cleaned["tag_list"].alias("tag_list"),
-        cleaned["is_image_or_video"].alias("is_image_or_video"),
-        cleaned["image_src"].alias("image_src"),
-        cleaned["save_location"].alias("save_location"),
-        cleaned["category"].alias("category"),
+    names = [name for name in RAW_FIELDS[feed] if fields is None or name in fields]
+    schema = StructType([f for f in raw_schema(feed).fields if f.name in names])
+    parsed = messages.select(*keep, parse_record(F.col(text), schema).alias(_RAW))
+    return parsed.select(*keep, *[F.col(f"{_RAW}.{name}").alias(name) for name in names])
+
+
+def _pin_columns() -> dict[str, tuple[Column, tuple[str, ...]]]:
+    """Clean pin column -> (expression over raw fields, raw fields it reads)."""
+    columns = {"ind": (integer_part(F.col("index")), ("index",))}
+    for name in RAW_FIELDS["pin"][1:]:
+        columns[name] = (null_if_placeholder(F.col(name)), (name,))
+    columns["follower_count"] = (follower_count(F.col("follower_count")), ("follower_count",))
+    columns["save_location"] = (
+        null_if_placeholder(remove_text(F.col("save_location"), SAVE_LOCATION_MARKER)),
+        ("save_location",),
     )
+    return columns
 
 
-def clean_geo_fields(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Typed geo rows: integer key, country as sent, packed coordinates, UTC timestamp."""
-    return raw.select(
-        *keep,
-        integer_part(F.col("ind")).alias("ind"),
-        F.col("country"),
-        F.struct(
-            decimal_number(F.col("latitude")).alias("latitude"),
-            decimal_number(F.col("longitude")).alias("longitude"),
-        ).alias("coordinates"),
-        parse_utc_timestamp(F.col("timestamp")).alias("timestamp"),
+def _geo_columns() -> dict[str, tuple[Column, tuple[str, ...]]]:
+    """Clean geo column -> (expression over raw fields, raw fields it reads)."""
+    coordinates = F.struct(
+        decimal_number(F.col("latitude")).alias("latitude"),
+        decimal_number(F.col("longitude")).alias("longitude"),
     )
+    return {
+        "ind": (integer_part(F.col("ind")), ("ind",)),
+        "country": (F.col("country"), ("country",)),
+        "coordinates": (coordinates, ("latitude", "longitude")),
+        "timestamp": (parse_utc_timestamp(F.col("timestamp")), ("timestamp",)),
+    }
 
 
-def clean_user_fields(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Typed user rows: integer key and age, 'first last' name, UTC joining time."""
-    return raw.select(
-        *keep,
-        integer_part(F.col("ind")).alias("ind"),
-        join_name(F.col("first_name"), F.col("last_name")).alias("user_name"),
-        integer_part(F.col("age")).alias("age"),
-        parse_utc_timestamp(F.col("date_joined")).alias("date_joined"),
-    )
+def _user_columns() -> dict[str, tuple[Column, tuple[str, ...]]]:
+    """Clean user column -> (expression over raw fields, raw fields it reads)."""
+    return {
+        "ind": (integer_part(F.col("ind")), ("ind",)),
+        "user_name": (join_name(F.col("first_name"), F.col("last_name")), ("first_name", "last_name")),
+        "age": (integer_part(F.col("age")), ("age",)),
+        "date_joined": (parse_utc_timestamp(F.col("date_joined")), ("date_joined",)),
+    }
+
+
+_COLUMNS = {"pin": _pin_columns, "geo": _geo_columns, "user": _user_columns}
+
+
+def clean_fields(raw: DataFrame, feed: str, keep: Sequence[str] = (), columns: Sequence[str] | None = None) -> DataFrame:
+    """Typed feed rows from raw text fields: the feed's clean columns, or only ``columns``.
+
+    pin: the key and follower count become integers (suffixes k and M
+    expanded as text first), the save-location marker is removed wherever it
+    occurs, and every text column equal to a placeholder becomes NULL.
+    geo: integer key, country as sent, coordinates packed in a never-NULL
+    struct of doubles, local time text read as UTC.
+    user: integer key and age, 'first last' name (NULL if a part is NULL),
+    joining time read as UTC.
+    """
+    specs = _COLUMNS[feed]()
+    wanted = [c for c in CLEAN_COLUMNS[feed] if columns is None or c in columns]
+    return raw.select(*keep, *[specs[c][0].alias(c) for c in wanted])
 
 
-_FIELD_CLEANERS = {"pin": clean_pin_fields, "geo": clean_geo_fields, "user": clean_user_fields}
+def raw_fields_for(feed: str, columns: Sequence[str] | None) -> list[str] | None:
+    """Raw fields that the clean ``columns`` of a feed read (None: all of them)."""
+    if columns is None:
+        return None
+    specs = _COLUMNS[feed]()
+    return sorted({field for c in columns for field in specs[c][1]})
+
+
+def clean_pin_fields(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed pin rows from raw pin fields (see :func:`clean_fields`)."""
+    return clean_fields(raw, "pin", keep)
+
+
+def clean_geo_fields(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed geo rows from raw geo fields (see :func:`clean_fields`)."""
+    return clean_fields(raw, "geo", keep)
+
+
+def clean_user_fields(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed user rows from raw user fields (see :func:`clean_fields`)."""
+    return clean_fields(raw, "user", keep)
 
 
 def observe_cleaning(cleaned: DataFrame, feed: str) -> DataFrame:
@@ -99,21 +137,40 @@ def observe_cleaning(cleaned: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def clean_messages(messages: DataFrame, feed: str, text: str = "value", keep: Sequence[str] = ()) -> DataFrame:
-    """Parse and clean one feed's JSON messages; one output row per message."""
-    return observe_cleaning(_FIELD_CLEANERS[feed](parse_messages(messages, feed, text, keep), keep), feed)
+def clean_messages(
+    messages: DataFrame,
+    feed: str,
+    text: str = "value",
+    keep: Sequence[str] = (),
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Parse and clean one feed's JSON messages; one output row per message.
+
+    ``columns`` restricts the output to some clean columns (the key is always
+    included) and the parse to the raw fields they need.
+    """
+    if columns is not None:
+        columns = ["ind", *[c for c in columns if c != "ind"]]
+    raw = parse_messages(messages, feed, text, keep, raw_fields_for(feed, columns))
+    return observe_cleaning(clean_fields(raw, feed, keep, columns), feed)
 
 
-def clean_pin(messages: DataFrame, text: str = "value", keep: Sequence[str] = ()) -> DataFrame:
-    """Typed pin rows from pin messages (see :func:`clean_pin_fields`)."""
-    return clean_messages(messages, "pin", text, keep)
+def clean_pin(
+    messages: DataFrame, text: str = "value", keep: Sequence[str] = (), columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Typed pin rows from pin messages (see :func:`clean_fields`)."""
+    return clean_messages(messages, "pin", text, keep, columns)
 
 
-def clean_geo(messages: DataFrame, text: str = "value", keep: Sequence[str] = ()) -> DataFrame:
-    """Typed geo rows from geo messages (see :func:`clean_geo_fields`)."""
-    return clean_messages(messages, "geo", text, keep)
+def clean_geo(
+    messages: DataFrame, text: str = "value", keep: Sequence[str] = (), columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Typed geo rows from geo messages (see :func:`clean_fields`)."""
+    return clean_messages(messages, "geo", text, keep, columns)
 
 
-def clean_user(messages: DataFrame, text: str = "value", keep: Sequence[str] = ()) -> DataFrame:
-    """Typed user rows from user messages (see :func:`clean_user_fields`)."""
-    return clean_messages(messages, "user", text, keep)
+def clean_user(
+    messages: DataFrame, text: str = "value", keep: Sequence[str] = (), columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Typed user rows from user messages (see :func:`clean_fields`)."""
+    return clean_messages(messages, "user", text, keep, columns)

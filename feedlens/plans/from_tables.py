@@ -8,6 +8,8 @@ whole tables and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.plans import health, reports
@@ -17,13 +19,23 @@ from feedlens.plans.cleaning import clean_user as _clean_user
 from feedlens.sources.tables import TOPIC_TABLES, read_table, read_topics
 
 
-def cleaned_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Cleaned pin, geo and user rows from the landed topic tables."""
+def cleaned_feeds(
+    spark: SparkSession,
+    root: str,
+    pin: Sequence[str] | None = None,
+    geo: Sequence[str] | None = None,
+    user: Sequence[str] | None = None,
+) -> dict[str, DataFrame]:
+    """Cleaned pin, geo and user rows from the landed topic tables.
+
+    ``pin``, ``geo`` and ``user`` name the clean columns a caller reads (all
+    by default); only the JSON fields behind them are parsed.
+    """
     topics = read_topics(spark, root)
     return {
-        "pin": _clean_pin(topics["pin"]),
-        "geo": _clean_geo(topics["geo"]),
-        "user": _clean_user(topics["user"]),
+        "pin": _clean_pin(topics["pin"], columns=pin),
+        "geo": _clean_geo(topics["geo"], columns=geo),
+        "user": _clean_user(topics["user"], columns=user),
     }
 
 
@@ -44,66 +56,66 @@ def clean_user(spark: SparkSession, root: str) -> DataFrame:
 
 def top_category_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Per country, the most-posted category or categories over joined geo and pin messages, ties kept."""
-    f = cleaned_feeds(spark, root)
+    f = cleaned_feeds(spark, root, pin=["category"], geo=["country"])
     return reports.top_category_by_country(f["geo"], f["pin"])
 
 
 def category_counts_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Joined geo x pin rows per UTC posting year (2018 on) and category."""
-    f = cleaned_feeds(spark, root)
+    f = cleaned_feeds(spark, root, pin=["category"], geo=["timestamp"])
     return reports.category_counts_by_year(f["geo"], f["pin"])
 
 
 def top_poster_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Per country, the distinct posters at the country's highest follower count, ties kept."""
-    f = cleaned_feeds(spark, root)
+    f = cleaned_feeds(spark, root, pin=["poster_name", "follower_count"], geo=["country"])
     return reports.top_poster_by_country(f["geo"], f["pin"])
 
 
 def top_poster_overall(spark: SparkSession, root: str) -> DataFrame:
     """The single most-followed poster with the country of the post."""
-    f = cleaned_feeds(spark, root)
+    f = cleaned_feeds(spark, root, pin=["poster_name", "follower_count"], geo=["country"])
     return reports.top_poster_overall(f["geo"], f["pin"])
 
 
 def top_category_by_age_group(spark: SparkSession, root: str) -> DataFrame:
     """Per author age band, the most-posted category or categories, ties kept."""
-    f = cleaned_feeds(spark, root)
+    f = cleaned_feeds(spark, root, pin=["category"], user=["age"])
     return reports.top_category_by_age_group(f["user"], f["pin"])
 
 
 def median_followers_by_age_group(spark: SparkSession, root: str) -> DataFrame:
     """Lower median follower count of joined user x pin rows per author age band."""
-    f = cleaned_feeds(spark, root)
+    f = cleaned_feeds(spark, root, pin=["follower_count"], user=["age"])
     return reports.median_followers_by_age_group(f["user"], f["pin"])
 
 
 def users_joined_by_year(spark: SparkSession, root: str) -> DataFrame:
     """User messages per UTC joining year, 2015 to 2020."""
-    return reports.users_joined_by_year(clean_user(spark, root))
+    return reports.users_joined_by_year(_clean_user(read_table(spark, root, TOPIC_TABLES["user"]), columns=["date_joined"]))
 
 
 def median_followers_by_join_year(spark: SparkSession, root: str) -> DataFrame:
     """Lower median follower count of joined rows per author joining year, 2015 to 2020."""
-    f = cleaned_feeds(spark, root)
+    f = cleaned_feeds(spark, root, pin=["follower_count"], user=["date_joined"])
     return reports.median_followers_by_join_year(f["user"], f["pin"])
 
 
 def median_followers_by_age_and_join_year(spark: SparkSession, root: str) -> DataFrame:
     """Lower median follower count of joined rows per age band and joining year."""
-    f = cleaned_feeds(spark, root)
+    f = cleaned_feeds(spark, root, pin=["follower_count"], user=["age", "date_joined"])
     return reports.median_followers_by_age_and_join_year(f["user"], f["pin"])
 
 
 def unique_category_counts_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Distinct post keys per UTC posting year (2018 on) and category."""
-    f = cleaned_feeds(spark, root)
+    f = cleaned_feeds(spark, root, pin=["category"], geo=["timestamp"])
     return reports.unique_category_counts_by_year(f["geo"], f["pin"])
 
 
 def enriched_posts(spark: SparkSession, root: str) -> DataFrame:
     """One row per distinct combination of a key's pin, geo and user values."""
-    f = cleaned_feeds(spark, root)
+    f = cleaned_feeds(spark, root, pin=["poster_name", "follower_count", "category"])
     return reports.enriched_posts(f["pin"], f["geo"], f["user"])
 
 
@@ -114,13 +126,13 @@ def feed_health(spark: SparkSession, root: str) -> DataFrame:
 
 def unmatched_pin_keys(spark: SparkSession, root: str) -> DataFrame:
     """Pin keys without a geo or a user record, which the joined reports drop."""
-    f = cleaned_feeds(spark, root)
+    f = cleaned_feeds(spark, root, pin=["ind"], geo=["ind"], user=["ind"])
     return health.unmatched_pin_keys(f["pin"], f["geo"], f["user"])
 
 
 def record_send_counts(spark: SparkSession, root: str) -> DataFrame:
     """How many keys were received exactly m times, per feed and m."""
-    return health.record_send_counts(cleaned_feeds(spark, root))
+    return health.record_send_counts(cleaned_feeds(spark, root, pin=["ind"], geo=["ind"], user=["ind"]))
 
 
 def topic_partition_skew(spark: SparkSession, root: str) -> DataFrame:
