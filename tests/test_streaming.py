@@ -151,3 +151,24 @@ def test_broker_rows_map_onto_record_columns(spark):
         assert rows.columns == RECORD_LOG_SCHEMA.fieldNames()
         (user,) = decode_feed(rows, "user").collect()
         assert (user.ind, user.user_name, user.age) == (3, "Ada Lee", 30)
+
+
+def test_ingest_can_append_to_catalog_tables(spark, tables_small):
+    from feedlens.sources.records import append_records
+    from feedlens.streaming.ingest import STREAM_TABLES, await_all, start_ingest
+    from feedlens.workspace import new_run_folder
+
+    run = new_run_folder(spark, "catalog-ingest-test")
+    records = read_table(spark, tables_small, "stream_records")
+    append_records(records, f"{run}/records", files=2)
+    for table in STREAM_TABLES.values():
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    queries = start_ingest(
+        spark, f"{run}/records", f"{run}/tables", f"{run}/ck", trigger={"availableNow": True}, catalog_tables=True
+    )
+    await_all(queries)
+    delivered = {r["stream_name"]: r["count"] for r in records.groupBy("stream_name").count().collect()}
+    for feed, table in STREAM_TABLES.items():
+        assert spark.catalog.tableExists(table)
+        assert spark.read.parquet(f"{run}/tables/{table}").count() == delivered[STREAM_NAMES[feed]]
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
