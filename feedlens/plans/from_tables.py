@@ -142,6 +142,12 @@ def topic_partition_skew(spark: SparkSession, root: str) -> DataFrame:
     return health.topic_partition_skew(read_topics(spark, root))
 
 
+def label_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Category and country spellings that differ only in case or outer spaces."""
+    f = cleaned_feeds(spark, root, pin=["category"], geo=["country"])
+    return health.label_variants(f["pin"], f["geo"])
+
+
 def batch_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The daily refresh over all landed topic messages; rows per written table."""
     return _batch_refresh(spark, read_topics(spark, root), new_run_folder(spark, "batch_refresh"))

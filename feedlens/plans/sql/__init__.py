@@ -37,6 +37,7 @@ QUERIES = (
     "unmatched_pin_keys",
     "record_send_counts",
     "topic_partition_skew",
+    "label_variants",
     "topic_landing",
     "scan_topic_json",
     "source_row_at_offset",
