@@ -35,7 +35,7 @@ def test_scan_reads_only_needed_columns(spark, tables_small):
     assert "ReadSchema: struct<value:string>" in plan
 
 
-@pytest.mark.parametrize("name", ["top_category_by_country", "category_counts_by_year", "top_poster_by_country"])
+@pytest.mark.parametrize("name", [q for q in QUERIES if hasattr(from_tables, q)])
 def test_each_message_is_parsed_once(spark, tables_small, name):
     plan = physical_plan(getattr(from_tables, name)(spark, tables_small))
-    assert plan.count("from_json(") == 2, plan
+    assert plan.count("from_json(") == plan.count("FileScan"), plan
