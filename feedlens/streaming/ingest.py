@@ -23,6 +23,9 @@ from feedlens.schemas import FEEDS, RECORD_LOG_SCHEMA, STREAM_NAMES
 from feedlens.sources.records import STREAM_PARTITION, stream_folder
 
 FILE_FORMATS = ("parquet", "json", "orc")
+
+# Files per micro-batch when ingesting: bounds the first batch over a large backlog.
+DEFAULT_FILES_PER_TRIGGER = 1000
 STREAM_TABLES = {"pin": "pin_stream_table", "geo": "geo_stream_table", "user": "user_stream_table"}
 
 
@@ -141,14 +144,16 @@ def start_ingest(
     checkpoint_root: str,
     feeds: Iterable[str] = FEEDS,
     trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     catalog_tables: bool = False,
 ) -> dict[str, StreamingQuery]:
     """Start one ingest query per feed, each appending to its table with its own checkpoint.
 
     Tables are ``<tables_root>/<feed>_stream_table`` with checkpoints under
     ``<checkpoint_root>/<feed>_stream_table``. Restarting with the same folders
-    resumes every query where it stopped.
+    resumes every query where it stopped. Each micro-batch reads at most
+    ``max_files_per_trigger`` files, so a start from the earliest record over a
+    long backlog proceeds in bounded batches.
     """
     started = {}
     for feed in feeds:
