@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 TOPIC_TABLES = {"pin": "pin_topic", "geo": "geo_topic", "user": "user_topic"}
 SOURCE_TABLES = {"pin": "pin_source", "geo": "geo_source", "user": "user_source"}
@@ -22,3 +23,22 @@ def read_topics(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def read_sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Source database rows of the three feeds."""
     return {feed: read_table(spark, root, table) for feed, table in SOURCE_TABLES.items()}
+
+
+def read_table_stream(
+    spark: SparkSession, root: str, name: str, schema: StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The table ``<root>/<name>.parquet`` read as a stream from its first file on.
+
+    A table stored as one file is streamed from its folder with a file-name
+    filter (a file stream source needs a folder); a table stored as a folder
+    of files is streamed from that folder, picking up files added later.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    files = spark.read.parquet(path).inputFiles()
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(path)

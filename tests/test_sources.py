@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedlens.plans.batch import batch_refresh
 from feedlens.sources import delimited, from_tables, publish, topics
-from feedlens.sources.tables import read_sources, read_table, read_topics
+from feedlens.sources.tables import read_sources, read_table, read_table_stream, read_topics
 from feedlens.workspace import new_run_folder
 from tests.compare import rows_of
 
@@ -40,12 +40,17 @@ def test_csv_export_of_whole_user_table(spark, tables_odd):
     )
 
 
+def _land_pins(spark, root, run, keep_redeliveries=False):
+    stream = read_table_stream(spark, root, "pin_topic", topics.MESSAGE_SCHEMA, max_files_per_trigger=1)
+    topics.land_topic(stream, run, "pin", f"{run}/ck", keep_redeliveries).awaitTermination()
+
+
 def test_landing_twice_leaves_the_same_lines(spark, tables_odd):
     run = new_run_folder(spark, "landing-test")
     pins = read_topics(spark, tables_odd)["pin"]
-    topics.land_topic(pins, run, "pin")
+    _land_pins(spark, tables_odd, run)
     first = rows_of(topics.read_landed_lines(spark, run, "pin"))
-    topics.land_topic(pins, run, "pin")
+    _land_pins(spark, tables_odd, run)
     assert rows_of(topics.read_landed_lines(spark, run, "pin")) == first
     want = rows_of(
         pins.where("value <> ''").dropDuplicates(["topic_partition", "topic_offset"]).select(F.lit("pin"), "topic_partition", "value")
@@ -56,7 +61,7 @@ def test_landing_twice_leaves_the_same_lines(spark, tables_odd):
 def test_scan_reads_every_partition_and_prunes_on_request(spark, tables_odd):
     run = new_run_folder(spark, "scan-test")
     pins = read_topics(spark, tables_odd)["pin"]
-    topics.land_topic(pins, run, "pin", keep_redeliveries=True)
+    _land_pins(spark, tables_odd, run, keep_redeliveries=True)
     everything = topics.scan_topic_json(spark, run, "pin", "pin")
     assert everything.count() == pins.where("value <> ''").count()
     assert {r[0] for r in everything.select("topic_partition").distinct().collect()} == {
@@ -170,3 +175,17 @@ def test_refresh_can_register_catalog_tables(spark, tables_small):
     for name in names:
         spark.catalog.dropTempView(name)
     assert spark.table("users_joined_by_year").count() > 0
+
+
+def test_landing_redeliveries_across_batches_lands_each_offset_once(spark, scratch):
+    # Messages made up for the test: offset 7 arrives in two different files (micro-batches).
+    first = spark.createDataFrame([(0, 7, '{"index": 1}'), (0, 8, '{"index": 2}'), (1, 7, "")], topics.MESSAGE_SCHEMA)
+    second = spark.createDataFrame([(0, 7, '{"index": 1}'), (1, 9, '{"index": 3}')], topics.MESSAGE_SCHEMA)
+    source = f"{scratch}/messages"
+    first.write.parquet(source)
+    run = f"{scratch}/landed"
+    topics.land_topic(topics.read_message_stream(spark, source), run, "pin", f"{run}/ck").awaitTermination()
+    second.write.mode("append").parquet(source)
+    topics.land_topic(topics.read_message_stream(spark, source), run, "pin", f"{run}/ck").awaitTermination()
+    got = sorted((r.topic_partition, r.value) for r in topics.read_landed_lines(spark, run, "pin").collect())
+    assert got == [(0, '{"index": 1}'), (0, '{"index": 2}'), (1, '{"index": 3}')]
