@@ -48,3 +48,20 @@ def session_conf(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def state_store_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for starting a stateful stream: the RocksDB state store unless the session names one.
+
+    The default store keeps all state on the JVM heap; deduplication state
+    grows with the number of distinct records, so it belongs off-heap and on
+    local disk, checkpointed to the shared folder. A restarted query keeps the
+    store recorded in its checkpoint.
+    """
+    if spark.conf.get(STATE_STORE_PROVIDER, ""):
+        return {}
+    return {STATE_STORE_PROVIDER: ROCKSDB_STATE_STORE}
