@@ -172,3 +172,20 @@ def test_ingest_can_append_to_catalog_tables(spark, tables_small):
         assert spark.catalog.tableExists(table)
         assert spark.read.parquet(f"{run}/tables/{table}").count() == delivered[STREAM_NAMES[feed]]
         spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def test_watermarked_dedup_matches_exact_dedup_for_in_order_delivery(spark, tables_odd):
+    from feedlens.sources.records import append_records
+    from feedlens.streaming.ingest import read_record_stream
+    from feedlens.streaming.stateful import start_dedup_ingest
+    from feedlens.workspace import new_run_folder
+
+    run = new_run_folder(spark, "watermark-dedup-test")
+    records = read_table(spark, tables_odd, "stream_records").where(F.col("stream_name") == STREAM_NAMES["pin"])
+    days = sorted(r[0] for r in records.select(F.to_date("arrival_at")).distinct().collect())
+    for day in days:
+        append_records(records.where(F.to_date("arrival_at") == F.lit(day)), f"{run}/records", files=1)
+    stream = read_record_stream(spark, f"{run}/records", STREAM_NAMES["pin"], 1)
+    start_dedup_ingest(stream, "pin", f"{run}/out", f"{run}/ck", {"availableNow": True}, watermark="2 days").awaitTermination()
+    got = spark.read.parquet(f"{run}/out").select("shard_id", "sequence_number", *CLEAN_COLUMNS["pin"])
+    assert rows_of(got) == rows_of(st.stream_dedup_ingest_pin(spark, tables_odd))
