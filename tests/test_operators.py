@@ -102,3 +102,20 @@ def test_rows_at_large_offsets_match_small_offset_path(spark):
         numbered = sampling.rows_at_key_positions(df, "k", offset, count, top_k_limit=0)
         large = sorted(r.k for r in numbered.collect())
         assert small == ordered[offset : offset + count] == large
+
+
+def test_rows_at_and_weighted_lower_median(spark):
+    from pyspark.sql import functions as F
+
+    from feedlens.operators.quantiles import weighted_lower_median
+    from feedlens.operators.relational import rows_at
+
+    df = spark.createDataFrame([(i, f"k{i % 4}") for i in range(20)], "v int, g string")
+    got = [r.v for r in rows_at(df, [F.col("g").desc(), F.col("v").asc()], 3, 4).collect()]
+    want = sorted(range(20), key=lambda v: (-(v % 4), v))[3:7]
+    assert got == want
+    # Weighted values made up for the test; group "empty" holds only NULL values.
+    weights = spark.createDataFrame(
+        [("a", 1, 1), ("a", 2, 1), ("a", 10, 3), ("empty", None, 5)], "g string, v int, w long"
+    )
+    assert {(r.g, r.m) for r in weighted_lower_median(weights, ["g"], "v", "w", "m").collect()} == {("a", 10)}
