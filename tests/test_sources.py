@@ -189,3 +189,15 @@ def test_landing_redeliveries_across_batches_lands_each_offset_once(spark, scrat
     topics.land_topic(topics.read_message_stream(spark, source), run, "pin", f"{run}/ck").awaitTermination()
     got = sorted((r.topic_partition, r.value) for r in topics.read_landed_lines(spark, run, "pin").collect())
     assert got == [(0, '{"index": 1}'), (0, '{"index": 2}'), (1, '{"index": 3}')]
+
+
+def test_default_stream_envelopes_use_the_constant_partition_key(spark, tables_small):
+    rows = from_tables.encode_stream_envelope(spark, tables_small).collect()
+    sources = read_sources(spark, tables_small)
+    assert len(rows) == sum(df.count() for df in sources.values())
+    for row in rows:
+        parsed = json.loads(row.envelope)
+        assert parsed["PartitionKey"] == "test"
+        assert parsed["StreamName"] == f"post-{row.feed}-feed"
+        key = parsed["Data"]["index" if row.feed == "pin" else "ind"]
+        assert key == row.ind
