@@ -39,3 +39,22 @@ def test_scan_reads_only_needed_columns(spark, tables_small):
 def test_each_message_is_parsed_once(spark, tables_small, name):
     plan = physical_plan(getattr(from_tables, name)(spark, tables_small))
     assert plan.count("from_json(") == plan.count("FileScan"), plan
+
+
+def test_command_line_runs_a_query(tables_small, scratch):
+    import os
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    import pyarrow.parquet as pq
+
+    out = f"{scratch}/result"
+    repo = Path(__file__).resolve().parents[1]
+    env = {**os.environ, "PYTHONPATH": str(repo)}
+    subprocess.run(
+        [sys.executable, "-m", "feedlens", "users_joined_by_year", tables_small, "--out", out],
+        check=True, cwd=scratch, env=env, capture_output=True, timeout=600,
+    )
+    table = pq.read_table(out)
+    assert table.column_names == ["year", "number_users_joined"] and table.num_rows > 0
