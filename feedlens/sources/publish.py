@@ -75,14 +75,18 @@ def sampled_records(
     parts = []
     for feed, df in sources.items():
         key = _key(feed) if partition_key in ("ind", "index") else partition_key
-        rows = df.select(
-            F.col(_key(feed)).alias("_ind"),
+        # Source rows can be long texts that a size estimate from compressed files
+        # undercounts; a sort-merge join keeps them from being broadcast. The JSON
+        # text is built after the join, for the drawn rows only.
+        drawn = draws.where(F.col("feed") == feed).select("draw", F.col("ind").alias("_ind"))
+        joined = drawn.join(df.hint("merge"), F.col("_ind") == F.col(_key(feed)))
+        rows = joined.select(
+            "draw",
             row_json(df).alias("_json"),
             _partition_key(key).alias("partition_key"),
         )
-        picked = draws.where(F.col("feed") == feed).join(rows, F.col("ind") == F.col("_ind"))
         parts.append(
-            picked.select(
+            rows.select(
                 F.format_string("%020d", F.col("draw")).alias("sequence_number"),
                 F.lit(STREAM_NAMES[feed]).alias("stream_name"),
                 shard_of(F.col("partition_key"), shards).alias("shard_id"),
