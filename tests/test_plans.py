@@ -58,3 +58,13 @@ def test_command_line_runs_a_query(tables_small, scratch):
     )
     table = pq.read_table(out)
     assert table.column_names == ["year", "number_users_joined"] and table.num_rows > 0
+
+
+def test_producer_never_broadcasts_source_rows(spark, tables_small):
+    from feedlens.sources import publish
+    from feedlens.sources.tables import read_sources
+
+    sources = read_sources(spark, tables_small)
+    plan = physical_plan(publish.sampled_records(spark, sources, 50))
+    # One sort-merge join per feed: the source rows are shuffled, never broadcast.
+    assert plan.count("SortMergeJoin") >= 3, plan
