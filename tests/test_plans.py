@@ -68,3 +68,11 @@ def test_producer_never_broadcasts_source_rows(spark, tables_small):
     plan = physical_plan(publish.sampled_records(spark, sources, 50))
     # One sort-merge join per feed: the source rows are shuffled, never broadcast.
     assert plan.count("SortMergeJoin") >= 3, plan
+
+
+def test_command_line_lists_every_query():
+    from feedlens.__main__ import list_queries
+
+    names = set(list_queries())
+    assert {"top_category_by_country", "batch_refresh", "stream_restart", "topic_landing"} <= names
+    assert "cleaned_feeds" not in names
