@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,3 +14,19 @@ def row_hash(df: DataFrame, salt: int = 0) -> Column:
     """A 64-bit hash of all columns: equal for equal rows, whatever their place or partition."""
     maps = {name for name, kind in df.dtypes if "map<" in kind or kind == "variant"}
     return F.xxhash64(F.lit(salt), *(F.to_json(F.struct(df[name])) if name in maps else df[name] for name in df.columns))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by an integer column so that none of its values is split between two tables."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        values = batch.column(key).to_numpy()
+        cut = int(np.searchsorted(values, values[-1]))
+        if waiting and (cut or waiting[-1].column(key)[0].as_py() != values[0]):
+            yield pa.Table.from_batches([*waiting, batch.slice(0, cut)])
+            waiting = []
+        elif cut:
+            yield pa.Table.from_batches([batch.slice(0, cut)])
+        waiting.append(batch.slice(cut))
+    if waiting:
+        yield pa.Table.from_batches(waiting)

@@ -26,7 +26,7 @@ from pyspark.sql.functions import arrow_udf
 
 from feedlens.llm import utf8
 from feedlens.llm.components import connected_components
-from feedlens.llm.rows import row_hash
+from feedlens.llm.rows import row_hash, whole_groups
 from feedlens.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -155,17 +155,8 @@ def _link_buckets(max_bits: int):
         return pa.record_batch({"a": found[other].view(np.int64), "b": found[group[other]].view(np.int64)})
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Batches are sorted by bucket; a batch's last bucket waits, as it may run on into the next batch."""
-        buckets, waiting = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-        for batch in filter(len, batches):
-            bucket, found = batch.column("bucket").to_numpy(), batch.column("fingerprint").to_numpy().view(np.uint64)
-            cut = int(np.searchsorted(bucket, bucket[-1]))
-            if cut or buckets[-1][-1:] != bucket[:1]:
-                yield linked(np.concatenate([*buckets, bucket[:cut]]), np.concatenate([*waiting, found[:cut]]))
-                buckets, waiting = [], []
-            buckets.append(bucket[cut:])
-            waiting.append(found[cut:])
-        yield linked(np.concatenate(buckets), np.concatenate(waiting))
+        for table in whole_groups(batches, "bucket"):
+            yield linked(table.column("bucket").to_numpy(), table.column("fingerprint").to_numpy().view(np.uint64))
 
     return link
 
