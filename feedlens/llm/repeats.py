@@ -155,8 +155,11 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     folder = new_run_folder(spark, "repeats")
-    documents.select("_row", F.inline(arrow_udf(_places, _PLACE)("text"))).write.parquet(folder)
-    places = spark.read.parquet(folder)
+    documents.select("_row", F.inline(arrow_udf(_places, _PLACE)("text"))).write.parquet(f"{folder}/places")
+    places = spark.read.parquet(f"{folder}/places")
+    shared = places.groupBy("anchor").count().where("count > 1").select("anchor")
+    places.join(shared, "anchor").write.parquet(f"{folder}/shared")
+    places = spark.read.parquet(f"{folder}/shared")
     kinds = places.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.first("_row").alias("_row"), F.first("place").alias("place"))
     start = F.shiftright("place", 16) - F.shiftright("place", 8).bitwiseAND(F.lit(255))
     whole = places.join(kinds.where("n > 1").select("anchor", "content"), ["anchor", "content"])
@@ -164,7 +167,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
 
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
     partly = kinds.join(mixed, "anchor").groupBy("_row").agg(F.collect_list("place").alias("places"))
-    texts = documents.dropDuplicates(["_row"]).join(partly, "_row")
+    texts = documents.join(partly, "_row")
     cells = texts.select("_row", F.inline(arrow_udf(_cells, "array<struct<core: bigint, left: binary, right: binary, at: bigint>>")("text", "places")))
     cells = cells.checkpoint()
     cores = cells.groupBy("core").agg(F.count("*").alias("cells")).where("cells > 1")
