@@ -215,4 +215,4 @@ def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", size: int =
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal and the smallest id of its near-duplicate component."""
     found = near_duplicates(read_table(spark, root, "documents"))
-    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
