@@ -6,7 +6,6 @@ from feedlens.functions.records import (
     is_json_object,
     is_parsed_object,
     parse_record,
-    parse_record_checked,
     row_json,
     stream_envelope,
     timestamp_text,
@@ -29,7 +28,6 @@ __all__ = [
     "null_if_placeholder",
     "nullify_placeholders",
     "parse_record",
-    "parse_record_checked",
     "parse_utc_timestamp",
     "remove_text",
     "row_json",

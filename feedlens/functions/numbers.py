@@ -15,10 +15,10 @@ from feedlens.schemas import COUNT_SUFFIXES
 
 # Optional sign and digits, then optionally a point and digits; group 1 is the
 # signed integer part.
-INTEGER_TEXT = r"^([+-]?[0-9]+)(\.[0-9]+)?$"
+INTEGER_TEXT = r"^([+-]?[0-9]+)(\.[0-9]+)?\z"
 
 # A decimal number with optional exponent, surrounded by optional whitespace.
-DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def integer_part(text: Column) -> Column:
@@ -44,7 +44,7 @@ def expand_count_suffix(text: Column) -> Column:
 
 
 # Follower-count text with an optional k or M suffix, for the multiplying reading.
-SCALED_COUNT_TEXT = r"^\s*([+-]?[0-9]+(\.[0-9]+)?)([kM]?)\s*$"
+SCALED_COUNT_TEXT = r"^\s*([+-]?[0-9]+(\.[0-9]+)?)([kM]?)\s*\z"
 
 
 def follower_count(text: Column, scale: bool = False) -> Column:

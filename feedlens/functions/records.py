@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import ArrayType, StructType, TimestampNTZType, TimestampType
 
 from feedlens.functions.times import MICROS_PER_DAY
 
@@ -25,26 +25,19 @@ def decode_payload(data: Column) -> Column:
 
 
 def parse_record(text: Column, schema: StructType) -> Column:
-    """Struct of ``schema`` parsed from JSON text (NULL fields when malformed)."""
-    return F.from_json(text, schema)
+    """Struct of ``schema`` parsed from text that is one JSON object; NULL for any other text.
 
-
-CORRUPT_FIELD = "_corrupt_record"
-
-
-def parse_record_checked(text: Column, schema: StructType) -> Column:
-    """Like :func:`parse_record`, plus a ``_corrupt_record`` field holding text that is not a JSON object.
-
-    The struct itself is NULL for empty or blank text. One parse answers both
-    "which fields" and "was it an object" (see :func:`is_parsed_object`).
+    ``from_json`` stops at the end of the first object. Read as the only element
+    of an array, the text must be complete, so text after the object, a second
+    object and single-quoted names make it malformed.
     """
-    checked = StructType([*schema.fields, StructField(CORRUPT_FIELD, StringType(), True)])
-    return F.from_json(text, checked, {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"})
+    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), {"allowSingleQuotes": "false"})
+    return F.get(F.transform(F.array(element), lambda found: F.when(F.size(found) == 1, found[0])), F.lit(0))
 
 
 def is_parsed_object(parsed: Column) -> Column:
-    """True when a :func:`parse_record_checked` result came from a JSON object."""
-    return parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull()
+    """True when a :func:`parse_record` result came from a JSON object."""
+    return parsed.isNotNull()
 
 
 def is_json_object(text: Column) -> Column:
@@ -59,8 +52,10 @@ def timestamp_text(ts: Column, dtype) -> Column:
     UTC wall-clock, independently of the session time zone.
     """
     if isinstance(dtype, TimestampNTZType):
-        base = F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
-        frac = (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long") % 1_000_000
+        # The cast needs no time zone; formatting would move times that a zone's clock change skips.
+        text = ts.cast("string")
+        base = F.substring_index(text, ".", 1)
+        frac = F.when(F.contains(text, F.lit(".")), F.rpad(F.substring_index(text, ".", -1), 6, "0").cast("long")).otherwise(0)
     elif isinstance(dtype, TimestampType):
         micros = F.unix_micros(ts)
         day_micros = F.pmod(micros, F.lit(MICROS_PER_DAY))

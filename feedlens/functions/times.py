@@ -14,12 +14,18 @@ from pyspark.sql import functions as F
 # ISO-8601 local date-time: a date, optionally followed by a time after a space
 # or 'T' (hours and minutes, optional seconds, optional fraction of a second).
 LOCAL_DATETIME_TEXT = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?\z"
 )
 
 MICROS_PER_DAY = 86_400_000_000
 
 
+def utc_wall_clock(ts: Column) -> Column:
+    """The UTC date and time of an instant, without a zone, whatever the session's zone is."""
+    seconds = (F.unix_micros(ts).cast("decimal(18,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def utc_instant(local: Column) -> Column:
     """TIMESTAMP instant whose UTC wall-clock equals a TIMESTAMP_NTZ value."""
     return F.make_timestamp(

@@ -201,14 +201,51 @@ def test_dataframe_placeholders_and_sql_over_views(spark):
 
 
 def test_checked_parse_agrees_with_object_test(spark):
-    from feedlens.functions.records import is_json_object, is_parsed_object, parse_record_checked
+    from feedlens.functions.records import is_json_object, is_parsed_object, parse_record
     from pyspark.sql.types import StringType, StructField, StructType
 
     # Texts made up for the test: objects, truncated objects, other JSON values, blanks.
     values = ['{"a":1}', "{bad", "", "[1]", '"s"', "{}", '{"a": 1, "b": "x', "123", "null", '[{"a":2}]', " ", "[]", '{"A": 2}']
     schema = StructType([StructField("a", StringType(), True)])
     df = spark.createDataFrame([(v,) for v in values], "v string")
-    parsed = df.select("v", parse_record_checked(F.col("v"), schema).alias("p"))
+    parsed = df.select("v", parse_record(F.col("v"), schema).alias("p"))
     got = parsed.select(is_parsed_object(F.col("p")), is_json_object(F.col("v")), F.col("p.a")).collect()
     assert [r[0] for r in got] == [r[1] for r in got] == [True, False, False, False, False, True, False, False, False, False, False, False, True]
     assert [r[2] for r in got][:1] == ["1"]
+
+
+def test_only_whole_json_objects_are_records(spark):
+    from feedlens.functions.records import parse_record
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    # Texts made up for the test: a complete object, then objects with something wrong around them.
+    values = ['{"index": 1}', ' {"index": 12345678, "x": [1]} ', '{"index": 1} junk', '{"index":1}{"index":2}', '{"index":1},{"index":2}', "{'index': 1}"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    schema = StructType([StructField("index", StringType(), True)])
+    got = [r[0] for r in df.select(parse_record(F.col("v"), schema).getField("index")).collect()]
+    assert got == ["1", "12345678", None, None, None, None]
+
+
+def test_numbers_and_times_reject_a_trailing_line_break(spark):
+    from feedlens.functions.numbers import integer_part
+    from feedlens.functions.times import parse_utc_timestamp
+
+    row = spark.createDataFrame([("12\n", "2020-01-01 00:00:00\n")], "n string, t string")
+    assert row.select(integer_part(F.col("n")), parse_utc_timestamp(F.col("t"))).first()[:] == (None, None)
+
+
+def test_times_keep_their_text_across_clock_changes(spark):
+    from feedlens.functions.records import timestamp_text
+    from feedlens.functions.times import utc_wall_clock
+    from feedlens.workspace import session_conf
+
+    with session_conf(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
+        texts = ["2020-03-29 02:30:00", "2020-10-25 02:30:00.000500", "1969-12-31 23:59:59.5"]
+        times = spark.createDataFrame([(t,) for t in texts], "t string").select(F.col("t").cast("timestamp_ntz").alias("t"))
+        got = [r[0] for r in times.select(timestamp_text(F.col("t"), times.schema["t"].dataType)).collect()]
+        assert got == ["2020-03-29 02:30:00", "2020-10-25 02:30:00.000500", "1969-12-31 23:59:59.500000"]
+        instants = spark.range(2).select(F.timestamp_micros(F.col("id") * 3_600_000_000 + 1603584000_000001).alias("t"))
+        assert [str(r[0]) for r in instants.select(utc_wall_clock(F.col("t")).cast("string")).collect()] == [
+            "2020-10-25 00:00:00.000001",
+            "2020-10-25 01:00:00.000001",
+        ]
