@@ -15,12 +15,12 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from feedlens.functions.records import decode_payload
+from feedlens.functions.times import utc_wall_clock
 from feedlens.plans.cleaning import clean_messages, parse_messages
 from feedlens.schemas import FEEDS, RECORD_LOG_SCHEMA, STREAM_NAMES
-from feedlens.sources.records import STREAM_PARTITION, stream_folder
+from feedlens.sources.records import STREAM_PARTITION
 
 FILE_FORMATS = ("parquet", "json", "orc")
 
@@ -36,7 +36,7 @@ def records_from_kafka(rows: DataFrame) -> DataFrame:
         F.col("topic").alias("stream_name"),
         F.col("partition").cast("string").alias("shard_id"),
         F.col("key").cast("string").alias("partition_key"),
-        F.col("timestamp").cast("timestamp_ntz").alias("arrival_at"),
+        utc_wall_clock(F.col("timestamp")).alias("arrival_at"),
         F.col("value").alias("data"),
     )
 
@@ -48,7 +48,7 @@ def records_from_kinesis(rows: DataFrame) -> DataFrame:
         F.col("stream").alias("stream_name"),
         F.col("shardId").alias("shard_id"),
         F.col("partitionKey").alias("partition_key"),
-        F.col("approximateArrivalTimestamp").cast("timestamp_ntz").alias("arrival_at"),
+        utc_wall_clock(F.col("approximateArrivalTimestamp")).alias("arrival_at"),
         F.col("data"),
     )
 
@@ -67,8 +67,8 @@ def read_record_stream(
 ) -> DataFrame:
     """Stream of records from the earliest one, optionally only those of one named stream.
 
-    ``source`` is a record log folder for the file formats; a named stream is
-    read from its own sub-folder only. For a broker pass ``fmt`` ("kafka" or
+    ``source`` is a record log folder for the file formats; of a named stream only
+    its own files are read, and one without records yet is an empty stream. For a broker pass ``fmt`` ("kafka" or
     "kinesis", whose connector must be on the classpath) and its ``options``
     (subscription, starting position); its rows are mapped onto the record
     columns. Other formats are returned as loaded.
@@ -85,15 +85,8 @@ def read_record_stream(
         if stream_name is not None:
             stream = stream.where(F.col("stream_name") == stream_name)
         return stream
-    if stream_name is None:
-        return reader.schema(RECORD_LOG_SCHEMA).load(source)
-    fields = [f for f in RECORD_LOG_SCHEMA.fields if f.name != STREAM_PARTITION]
-    stream = reader.schema(StructType(fields)).load(stream_folder(source, stream_name))
-    columns = [
-        F.lit(stream_name).alias(f.name) if f.name == STREAM_PARTITION else F.col(f.name)
-        for f in RECORD_LOG_SCHEMA.fields
-    ]
-    return stream.select(*columns)
+    stream = reader.schema(RECORD_LOG_SCHEMA).load(source)
+    return stream if stream_name is None else stream.where(F.col(STREAM_PARTITION) == stream_name)
 
 
 def decode_feed(records: DataFrame, feed: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -139,7 +132,7 @@ def append_stream(
 
 def start_ingest(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     tables_root: str,
     checkpoint_root: str,
     feeds: Iterable[str] = FEEDS,
@@ -149,6 +142,7 @@ def start_ingest(
 ) -> dict[str, StreamingQuery]:
     """Start one ingest query per feed, each appending to its table with its own checkpoint.
 
+    ``source`` is a record log folder, or a stream of records that is already open.
     Tables are ``<tables_root>/<feed>_stream_table`` with checkpoints under
     ``<checkpoint_root>/<feed>_stream_table``. Restarting with the same folders
     resumes every query where it stopped. Each micro-batch reads at most
@@ -158,7 +152,10 @@ def start_ingest(
     started = {}
     for feed in feeds:
         table = STREAM_TABLES[feed]
-        records = read_record_stream(spark, source, STREAM_NAMES[feed], max_files_per_trigger)
+        if isinstance(source, DataFrame):
+            records = source.where(F.col("stream_name") == STREAM_NAMES[feed])
+        else:
+            records = read_record_stream(spark, source, STREAM_NAMES[feed], max_files_per_trigger)
         started[feed] = append_stream(
             decode_feed(records, feed),
             f"{tables_root}/{table}",

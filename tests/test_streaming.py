@@ -118,9 +118,9 @@ def test_stateful_queries_survive_a_restart(spark, tables_odd):
         start_dedup_ingest(pins(), "pin", f"{run}/dedup", f"{run}/ck/dedup", drain_now).awaitTermination()
         start_upsert_latest_pins(pins(), f"{run}/latest", f"{run}/ck/latest", drain_now).awaitTermination()
 
-    append_records(records.where(early), log, files=3)
+    append_records(records.where(early), log)
     drain()
-    append_records(records.where(~early), log, files=3)
+    append_records(records.where(~early), log)
     drain()
 
     assert rows_of(read_category_counts(spark, f"{run}/counts")) == rows_of(st.stream_category_counts(spark, tables_odd))
@@ -160,9 +160,9 @@ def test_ingest_can_append_to_catalog_tables(spark, tables_small):
 
     run = new_run_folder(spark, "catalog-ingest-test")
     records = read_table(spark, tables_small, "stream_records")
-    append_records(records, f"{run}/records", files=2)
+    append_records(records, f"{run}/records")
     for table in STREAM_TABLES.values():
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"DROP VIEW IF EXISTS {table}")
     queries = start_ingest(
         spark, f"{run}/records", f"{run}/tables", f"{run}/ck", trigger={"availableNow": True}, catalog_tables=True
     )
@@ -174,18 +174,62 @@ def test_ingest_can_append_to_catalog_tables(spark, tables_small):
         spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
-def test_watermarked_dedup_matches_exact_dedup_for_in_order_delivery(spark, tables_odd):
-    from feedlens.sources.records import append_records
+def test_late_records_are_kept_and_missing_feeds_are_empty(spark, scratch):
+    # Records made up for the test: a new record arrives in a later file, days older than what came before.
+    import datetime as dt
+
+    from feedlens.schemas import RECORD_LOG_SCHEMA
     from feedlens.streaming.ingest import read_record_stream
     from feedlens.streaming.stateful import start_dedup_ingest
-    from feedlens.workspace import new_run_folder
 
-    run = new_run_folder(spark, "watermark-dedup-test")
-    records = read_table(spark, tables_odd, "stream_records").where(F.col("stream_name") == STREAM_NAMES["pin"])
-    days = sorted(r[0] for r in records.select(F.to_date("arrival_at")).distinct().collect())
-    for day in days:
-        append_records(records.where(F.to_date("arrival_at") == F.lit(day)), f"{run}/records", files=1)
-    stream = read_record_stream(spark, f"{run}/records", STREAM_NAMES["pin"], 1)
-    start_dedup_ingest(stream, "pin", f"{run}/out", f"{run}/ck", {"availableNow": True}, watermark="2 days").awaitTermination()
-    got = spark.read.parquet(f"{run}/out").select("shard_id", "sequence_number", *CLEAN_COLUMNS["pin"])
-    assert rows_of(got) == rows_of(st.stream_dedup_ingest_pin(spark, tables_odd))
+    def record(number, day):
+        return (str(number), "post-pin-feed", "s0", "test", dt.datetime(2024, 3, day), bytearray(b'{"index": %d}' % number))
+
+    names = ["sequence_number", "stream_name", "shard_id", "partition_key", "arrival_at", "data"]
+    path = f"{scratch}/stream_records.parquet"
+    for rows in ([record(1, 9), record(2, 10)], [record(3, 1), record(2, 10)]):
+        frame = spark.createDataFrame(rows, "a string, b string, c string, d string, e timestamp_ntz, f binary").toDF(*names)
+        frame.select(*RECORD_LOG_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(path)
+        stream = read_record_stream(spark, path, STREAM_NAMES["pin"])
+        start_dedup_ingest(stream, "pin", f"{scratch}/out", f"{scratch}/ck", {"availableNow": True}).awaitTermination()
+    assert sorted(r.ind for r in spark.read.parquet(f"{scratch}/out").collect()) == [1, 2, 3]
+    for run in (st.stream_ingest, st.stream_restart):
+        counts = {r.table_name: r.row_count for r in run(spark, scratch).collect()}
+        assert counts == {"pin_stream_table": 4, "geo_stream_table": 0, "user_stream_table": 0}
+    assert st.stream_ingest_geo(spark, scratch).count() == 0
+
+
+def test_merge_stopped_before_its_commit_changes_nothing(spark, scratch, monkeypatch):
+    import datetime as dt
+
+    from pyspark.sql import DataFrameWriter
+
+    from feedlens.streaming.stateful import _current_versions, merge_latest
+
+    def batch(*rows):
+        columns = "ind int, title string, arrival_at timestamp_ntz, shard_id string, sequence_number string"
+        return spark.createDataFrame([(k, t, dt.datetime(2024, 1, d), "s", "1") for k, t, d in rows], columns)
+
+    def stored():
+        folders = [f"{folder}/bucket={bucket}" for bucket, folder in _current_versions(spark, scratch).items()]
+        return sorted((r.ind, r.title) for r in spark.read.parquet(*folders).collect())
+
+    merge_latest(spark, batch((1, "a", 1), (2, "b", 5), (3, "c", 1)), scratch, 0, buckets=2)
+    write = DataFrameWriter.parquet
+
+    def stopped(self, path, *args, **kwargs):
+        if path.endswith("/commits"):
+            raise RuntimeError("stopped")
+        return write(self, path, *args, **kwargs)
+
+    second = batch((1, "newer", 2), (2, "older", 4), (4, "d", 1))
+    monkeypatch.setattr(DataFrameWriter, "parquet", stopped)
+    try:
+        merge_latest(spark, second, scratch, 1, buckets=2)
+    except RuntimeError:
+        pass
+    monkeypatch.undo()
+    assert stored() == [(1, "a"), (2, "b"), (3, "c")]
+    for _ in range(2):
+        merge_latest(spark, second, scratch, 1, buckets=2)
+        assert stored() == [(1, "newer"), (2, "b"), (3, "c"), (4, "d")]
