@@ -43,5 +43,6 @@ def read_csv(
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("encoding", "UTF-8")
+        .option("multiLine", "true")
         .csv(path)
     )

@@ -8,17 +8,22 @@ encoded by Spark in one pass instead of one HTTP request per row.
 
 from __future__ import annotations
 
+import time
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.records import row_json, stream_envelope, topic_envelope
+from feedlens.functions.times import utc_wall_clock
 from feedlens.operators.sampling import sample_aligned
 from feedlens.schemas import DEFAULT_PARTITION_KEY, KEY_FIELD, STREAM_NAMES
 from feedlens.sources.records import RECORD_COLUMNS, append_records, shard_of
 
 
+DRAW_DIGITS = 15
+
+
 def _key(feed: str) -> str:
     return KEY_FIELD[feed]
 
@@ -64,11 +69,13 @@ def sampled_records(
     seed: int = 100,
     partition_key: str | None = None,
     shards: int = 2,
+    run: int = 0,
 ) -> DataFrame:
     """Record-log rows for ``n`` seeded draws: one record per draw and feed holding the key.
 
     ``data`` is the source row as JSON (NULL members kept, timestamps as text);
-    ``sequence_number`` is the zero-padded draw number.
+    ``sequence_number`` is the run's number followed by the draw number, so records
+    of different runs never share one.
     """
     keys = {feed: _key(feed) for feed in sources}
     draws = sample_aligned(spark, sources, keys, n, seed)
@@ -87,11 +94,11 @@ def sampled_records(
         )
         parts.append(
             rows.select(
-                F.format_string("%020d", F.col("draw")).alias("sequence_number"),
+                F.format_string(f"{run:016d}%0{DRAW_DIGITS}d", F.col("draw")).alias("sequence_number"),
                 F.lit(STREAM_NAMES[feed]).alias("stream_name"),
                 shard_of(F.col("partition_key"), shards).alias("shard_id"),
                 "partition_key",
-                F.current_timestamp().cast("timestamp_ntz").alias("arrival_at"),
+                utc_wall_clock(F.current_timestamp()).alias("arrival_at"),
                 F.encode(F.col("_json"), "UTF-8").alias("data"),
             )
         )
@@ -105,16 +112,18 @@ def publish_sampled_records(
     log: str,
     seed: int = 100,
     partition_key: str | None = None,
-) -> None:
-    """Append the records of ``n`` seeded draws to the record log folder ``log``."""
-    append_records(sampled_records(spark, sources, n, seed, partition_key), log)
+) -> int:
+    """Append the records of ``n`` seeded draws to the record log folder ``log``; returns the run's number."""
+    run = time.time_ns() // 1000
+    append_records(sampled_records(spark, sources, n, seed, partition_key, run=run), log)
+    return run
 
 
-def published_records(spark: SparkSession, log: str) -> DataFrame:
-    """(draw, stream_name, partition_key, data) of the records in a log written by this producer."""
-    records = spark.read.parquet(log)
+def published_records(spark: SparkSession, log: str, run: int) -> DataFrame:
+    """(draw, stream_name, partition_key, data) of the records that one run of this producer wrote to a log."""
+    records = spark.read.parquet(log).where(F.col("sequence_number").startswith(f"{run:016d}"))
     return records.select(
-        F.col("sequence_number").cast("long").alias("draw"),
+        F.substring("sequence_number", -DRAW_DIGITS, DRAW_DIGITS).cast("long").alias("draw"),
         "stream_name",
         "partition_key",
         F.col("data").cast("string").alias("data"),

@@ -167,14 +167,32 @@ def test_batch_refresh_tables_equal_the_queries(spark, tables_odd):
         assert sum(written.values()) == row_count
 
 
-def test_refresh_can_register_catalog_tables(spark, tables_small):
-    counts = batch_refresh(spark, read_topics(spark, tables_small), new_run_folder(spark, "refresh-catalog"), catalog=True)
-    names = {r.table_name for r in counts.collect()}
-    catalog = {t.name for t in spark.catalog.listTables() if not t.isTemporary}
-    assert names <= catalog
-    for name in names:
-        spark.catalog.dropTempView(name)
-    assert spark.table("users_joined_by_year").count() > 0
+def test_refreshed_tables_can_be_read_by_another_session(spark, tables_small):
+    counts = batch_refresh(spark, read_topics(spark, tables_small), new_run_folder(spark, "refresh-catalog"))
+    other = spark.newSession()
+    for row in counts.collect():
+        assert other.table(row.table_name).count() == row.row_count
+
+
+def test_runs_of_the_producer_never_share_record_ids(spark, tables_small, scratch):
+    sources = read_sources(spark, tables_small)
+    runs = [publish.publish_sampled_records(spark, sources, 20, scratch, seed) for seed in (1, 2)]
+    records = spark.read.parquet(scratch)
+    assert records.count() == records.select("stream_name", "shard_id", "sequence_number").distinct().count()
+    assert records.where(F.col("sequence_number").try_cast("decimal(38,0)").isNull()).count() == 0
+    assert sum(publish.published_records(spark, scratch, run).count() for run in runs) == records.count()
+
+
+def test_line_breaks_survive_files(spark, scratch):
+    # Texts made up for the test: names and messages with line breaks in them.
+    names = spark.createDataFrame([(1, "Ada\nLee"), (2, "Bo\r\nB")], "ind int, first_name string")
+    delimited.write_csv(names, f"{scratch}/csv")
+    assert {r.first_name for r in delimited.read_csv(spark, f"{scratch}/csv").collect()} == {"Ada\nLee", "Bo\r\nB"}
+    values = ['{"index":\r1}', '{"index":\n2}']
+    spark.createDataFrame([(0, k, v) for k, v in enumerate(values)], topics.MESSAGE_SCHEMA).write.parquet(f"{scratch}/messages")
+    topics.land_topic(topics.read_message_stream(spark, f"{scratch}/messages"), scratch, "pin", f"{scratch}/ck").awaitTermination()
+    assert {r.value for r in topics.read_landed_lines(spark, scratch, "pin").collect()} == {'{"index":\r1}', '{"index": 2}'}
+    assert {r["index"] for r in topics.scan_topic_json(spark, scratch, "pin", "pin").collect()} == {"1", "2"}
 
 
 def test_landing_redeliveries_across_batches_lands_each_offset_once(spark, scratch):
