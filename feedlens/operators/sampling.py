@@ -70,20 +70,11 @@ def key_ordinals(
     return numbered, total
 
 
-# Offsets up to this size are served by a top-k (each task keeps offset + count
-# rows); larger ones number the keys first, which needs no per-task buffer.
-TOP_K_OFFSET_LIMIT = 100_000
-
-
-def rows_at_key_positions(
-    df: DataFrame, key: str, offset: int = 0, count: int = 1, top_k_limit: int = TOP_K_OFFSET_LIMIT
-) -> DataFrame:
-    """Rows numbered ``offset`` to ``offset + count - 1`` (from 0) in ascending order of unique ``key``."""
-    if offset + count <= top_k_limit:
-        return df.orderBy(F.col(key).asc()).offset(offset).limit(count)
+def rows_at_key_positions(df: DataFrame, key: str, offset: int = 0, count: int = 1) -> DataFrame:
+    """Rows numbered ``offset`` to ``offset + count - 1`` (from 0) in ascending order of unique ``key``, in that order."""
     numbered, _ = key_ordinals(df.select(key), key)
     wanted = numbered.where((F.col("ordinal") >= offset) & (F.col("ordinal") < offset + count)).select(key)
-    return df.join(wanted, key, "left_semi")
+    return df.join(wanted, key, "left_semi").orderBy(key)
 
 
 def draw_keys(spark: SparkSession, keys: DataFrame, key: str, n: int, seed: int = 100) -> DataFrame:

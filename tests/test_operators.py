@@ -99,7 +99,7 @@ def test_rows_at_large_offsets_match_small_offset_path(spark):
     ordered = sorted(keys)
     for offset, count in [(0, 1), (5, 3), (995, 10), (2000, 2)]:
         small = [r.k for r in sampling.rows_at_key_positions(df, "k", offset, count).collect()]
-        numbered = sampling.rows_at_key_positions(df, "k", offset, count, top_k_limit=0)
+        numbered = sampling.rows_at_key_positions(df, "k", offset, count)
         large = sorted(r.k for r in numbered.collect())
         assert small == ordered[offset : offset + count] == large
 
