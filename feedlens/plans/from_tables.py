@@ -148,6 +148,16 @@ def label_variants(spark: SparkSession, root: str) -> DataFrame:
     return health.label_variants(f["pin"], f["geo"])
 
 
+def poster_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct posts, highest follower count and share of all posts per poster name."""
+    return health.poster_activity(cleaned_feeds(spark, root, pin=["ind", "poster_name", "follower_count"])["pin"])
+
+
+def stream_resend_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Resent stream records per stream and hours of delay."""
+    return health.resend_delays(read_table(spark, root, "stream_resends"), read_table(spark, root, "stream_records"))
+
+
 def batch_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The daily refresh over all landed topic messages; rows per written table."""
     return _batch_refresh(spark, read_topics(spark, root), new_run_folder(spark, "batch_refresh"))

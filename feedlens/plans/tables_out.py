@@ -1,11 +1,11 @@
 """Writing result tables so that a rerun replaces, and a failed run leaves, earlier output.
 
 Each run writes its tables into a folder of its own; only after every write has
-succeeded are the table names pointed at the new folders (session views, or
-external catalog tables). A retry after a failure writes a new complete set and
-swaps it in, so readers never see a half-written run and nothing is appended
-twice. Earlier runs' files are left in place for the storage lifecycle rules to
-expire.
+succeeded are the table names pointed at the new folders. The names are views in
+the catalog, which other sessions see too, and each is replaced in one step. A
+failed run therefore leaves all earlier tables, and a retry appends nothing twice.
+While the names are switched one after another, a reader of several tables can meet
+two runs. Earlier runs' files stay in place.
 """
 
 from __future__ import annotations
@@ -51,18 +51,12 @@ def write_tables(tables: dict[str, DataFrame], folder: str, parallel: int = 8) -
     return paths
 
 
-def register(spark: SparkSession, name: str, path: str, catalog: bool = False) -> None:
-    """Point table ``name`` at the Parquet folder ``path`` (a view, or an external catalog table)."""
-    if catalog:
-        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-        spark.catalog.createTable(name, path=path, source="parquet")
-    else:
-        spark.read.parquet(path).createOrReplaceTempView(name)
+def register(spark: SparkSession, name: str, path: str) -> None:
+    """Point the lasting name ``name`` at the Parquet folder ``path``."""
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
 
 
-def publish_tables(
-    spark: SparkSession, tables: dict[str, DataFrame], folder: str, catalog: bool = False
-) -> DataFrame:
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
     """Write every table under ``folder``, then register all names; returns their row counts.
 
     ``folder`` should be new for each run (see :func:`feedlens.workspace.new_run_folder`).
@@ -70,5 +64,5 @@ def publish_tables(
     with session_conf(spark, WRITE_SETTINGS):
         paths = write_tables(tables, folder)
     for name, path in paths.items():
-        register(spark, name, path, catalog)
+        register(spark, name, path)
     return table_counts({name: spark.read.parquet(path) for name, path in paths.items()})
