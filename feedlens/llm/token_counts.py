@@ -136,7 +136,7 @@ def count_tokens(documents: DataFrame, vocabulary: bytes) -> DataFrame:
     return documents.withColumn("token_tree", trees("text"))
 
 
-def apply_edits(counted: DataFrame, vocabulary: bytes) -> DataFrame:
+def apply_edits(counted: DataFrame, vocabulary: bytes, keep_text: bool = True) -> DataFrame:
     """Apply each row's ``edits`` to its ``text`` and ``token_tree``; all rows and other columns stay.
 
     edits: array of (start, end, text) in characters of the old text. They are applied
@@ -144,6 +144,7 @@ def apply_edits(counted: DataFrame, vocabulary: bytes) -> DataFrame:
     bounds and bounds outside the text are moved to its nearest end, and an edit that
     reaches into the one applied before it is cut short there.
     ``token_tree.encoded_chars`` becomes the number of characters encoded for this call.
+    Without ``keep_text`` the text column goes, which saves sending it back from Python.
     """
     vocabulary = counted.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -159,8 +160,9 @@ def apply_edits(counted: DataFrame, vocabulary: bytes) -> DataFrame:
                     start = min(max(start, 0), before)
                     text, tree, n = edit(text or "", tree, start, min(max(end, start), before), new, count)
                     before, encoded = start, encoded + n
-                out.append({"text": text, "token_tree": {"tokens": tree.tokens, "chars": tree.chars, "encoded_chars": encoded}})
+                out.append({"text": text if keep_text else None, "token_tree": {"tokens": tree.tokens, "chars": tree.chars, "encoded_chars": encoded}})
             yield pa.array(out, pa.struct({"text": pa.string(), "token_tree": _TREE_ARROW}))
 
     result = counted.withColumn("_edited", edited("text", "token_tree", "edits"))
-    return result.withColumns({"text": F.col("_edited.text"), "token_tree": F.col("_edited.token_tree")}).drop("_edited")
+    result = result.withColumns({"text": F.col("_edited.text"), "token_tree": F.col("_edited.token_tree")}).drop("_edited")
+    return result if keep_text else result.drop("text")
