@@ -86,10 +86,11 @@ def write_shards(documents: DataFrame, path: str, max_bytes: int = SHARD_BYTES)
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Every document's shard, with the shard's size in bytes and documents."""
-    documents = assign_shards(read_table(spark, root, "documents"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    documents = assign_shards(read_table(spark, root, "documents").withColumn("n_bytes", n_bytes))
     return documents.select(
         "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        "n_bytes",
         F.col("shard.name").alias("shard"),
         F.col("shard.bytes").alias("shard_bytes"),
         F.col("shard.rows").alias("shard_rows"),
