@@ -17,6 +17,7 @@ different surroundings is settled by counting its windows instead of in one task
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -100,22 +101,31 @@ def _cells(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
 
 
 def repeated_windows(cores: list[int], lefts: list[bytes], rights: list[bytes]) -> list[tuple[int, int]]:
-    """(cell, offset) of every window that another cell, or another offset, repeats."""
-    symbols, starts, owners, names = [], [], [], {}
-    for k, (core, left, right) in enumerate(zip(cores, lefts, rights, strict=True)):
-        for offset in range(len(left) + len(right) - CELL + 2):
-            starts.append(len(symbols) + offset)
-            owners.append((k, offset))
-        symbols += [*left, 256 + names.setdefault(core, len(names)), *right, -1]
-    owner = dict(zip(starts, owners, strict=True))
-    found, before, before_at = set(), None, -1
+    """(cell, offset) of every window that another cell, or another offset, repeats.
+
+    Equal cells are sorted as one, and a core whose cells are all equal needs no sorting.
+    """
+    members: dict[tuple[int, bytes, bytes], list[int]] = {}
+    for k, cell in enumerate(zip(cores, lefts, rights, strict=True)):
+        members.setdefault(cell, []).append(k)
+    kinds = Counter(core for core, _, _ in members)
+    symbols, owner, names, found = [], {}, {}, set()
+    for cell, own in members.items():
+        core, left, right = cell
+        offsets = range(len(left) + len(right) - CELL + 2)
+        if len(own) > 1:
+            found.update((cell, offset) for offset in offsets)
+        if kinds[core] > 1:
+            owner.update((len(symbols) + offset, (cell, offset)) for offset in offsets)
+            symbols += [*left, 256 + names.setdefault(core, len(names)), *right, -1]
+    before, before_at = None, -1
     for at in suffix_array(symbols):
         if at in owner:
             window = symbols[at : at + CELL]
             if window == before:
                 found |= {owner[before_at], owner[at]}
             before, before_at = window, at
-    return sorted(found)
+    return [(k, offset) for cell, offset in found for k in members[cell]]
 
 
 def _sort_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
