@@ -65,9 +65,13 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
+    from feedlens.plans.reports import ORDERS, report_order
+
     fn = find_query(args.query)
     spark = SparkSession.builder.appName(f"feedlens {args.query}").getOrCreate()
     result = fn(spark, args.root)
+    if args.query in ORDERS:
+        result = result.orderBy(*report_order(args.query, result))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.plans import health, reports
+from feedlens.plans import health, quarantine, reports, tags, text_reports
 from feedlens.plans.batch import batch_refresh as _batch_refresh
 from feedlens.plans.cleaning import clean_geo as _clean_geo
 from feedlens.plans.cleaning import clean_pin as _clean_pin
@@ -161,3 +161,18 @@ def stream_resend_delays(spark: SparkSession, root: str) -> DataFrame:
 def batch_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The daily refresh over all landed topic messages; rows per written table."""
     return _batch_refresh(spark, read_topics(spark, root), new_run_folder(spark, "batch_refresh"))
+
+
+def related_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of tags used on the same post and how strongly they go together."""
+    return tags.related_tags(cleaned_feeds(spark, root, pin=["ind", "tag_list"])["pin"])
+
+
+def quarantine_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected messages with their reason; accepted ones go, cleaned, to one table per feed."""
+    return quarantine.quarantine_messages(spark, read_topics(spark, root), new_run_folder(spark, "quarantine"))
+
+
+def ordered_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The nine reports written as text files in their published order; their rows as text."""
+    return text_reports.ordered_reports(spark, read_topics(spark, root), new_run_folder(spark, "text_reports"))

@@ -38,6 +38,8 @@ QUERIES = (
     "record_send_counts",
     "topic_partition_skew",
     "label_variants",
+    "poster_activity",
+    "related_tags",
     "topic_landing",
     "scan_topic_json",
     "source_row_at_offset",
