@@ -167,12 +167,14 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     folder = new_run_folder(spark, "repeats")
     documents.select("_row", F.inline(arrow_udf(_places, _PLACE)("text"))).write.parquet(f"{folder}/places")
     places = spark.read.parquet(f"{folder}/places")
-    shared = places.groupBy("anchor").count().where("count > 1").select("anchor")
-    places.join(shared, "anchor").write.parquet(f"{folder}/shared")
+    # Counts are written before they meet the places again: Spark splits a hot anchor in a join of stored tables only.
+    places.groupBy("anchor").count().where("count > 1").select("anchor").write.parquet(f"{folder}/anchors")
+    places.join(spark.read.parquet(f"{folder}/anchors"), "anchor").write.parquet(f"{folder}/shared")
     places = spark.read.parquet(f"{folder}/shared")
     kinds = places.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.first("_row").alias("_row"), F.first("place").alias("place"))
     start = F.shiftright("place", 16) - F.shiftright("place", 8).bitwiseAND(F.lit(255))
-    whole = places.join(kinds.where("n > 1").select("anchor", "content"), ["anchor", "content"])
+    kinds.where("n > 1").select("anchor", "content").write.parquet(f"{folder}/copies")
+    whole = places.join(spark.read.parquet(f"{folder}/copies"), ["anchor", "content"])
     whole = whole.select("_row", start.alias("start"), (start + F.col("place").bitwiseAND(F.lit(255)) + LENGTH).alias("end"))
 
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
