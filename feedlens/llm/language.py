@@ -181,7 +181,7 @@ def train(texts: pa.Array, labels: list[str], seed: int = 7) -> Model:
 
 
 def fit(documents: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS, max_chars: int = TRAIN_CHARS) -> Model:
-    """A model of the languages in ``labels`` (doc_id, lang), fitted on at most ``rows`` documents."""
+    """A model of the languages in ``labels`` (doc_id, lang), fitted on about ``rows`` documents."""
     sample = labelled_sample(documents, labels, "lang", rows, max_chars).toArrow()
     return train(sample.column("text").combine_chunks(), sample.column("label").to_pylist())
 

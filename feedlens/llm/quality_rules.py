@@ -101,7 +101,7 @@ def features(counts: np.ndarray) -> np.ndarray:
 
 
 def fit(documents: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS, max_chars: int = TRAIN_CHARS) -> boosting.Trees:
-    """Trees for the label ``quality`` (0 or 1), fitted on at most ``rows`` labelled documents."""
+    """Trees for the label ``quality`` (0 or 1), fitted on about ``rows`` labelled documents."""
     sample = labelled_sample(documents, labels, "quality", rows, max_chars)
     found = sample.select(arrow_udf(_counts, "array<bigint>")("text").alias("counts"), "label").toArrow()
     counts = np.array(found.column("counts").to_pylist(), np.int64).reshape(-1, len(STATISTICS))

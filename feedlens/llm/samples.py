@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: A label value rarer than this in a sample still gives so many rows, or all it has.
+LEAST_ROWS = 200
+
 
 def fold(key: str, folds: int) -> Column:
     """A key's fold number from the CRC-32 of its text; null for a null key."""
@@ -12,19 +15,33 @@ def fold(key: str, folds: int) -> Column:
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int, max_chars: int) -> DataFrame:
-    """At most ``rows`` (text, label) rows, the same ones on every run.
+    """About ``rows`` (text, label) rows, the same ones on every run, with every value of the label among them.
 
-    labels: doc_id and ``label``. Rows without an id or a label are left out. Ids are
-    chosen by their hash before any text is read, so at most ``rows`` ids are
-    broadcast. ``max_chars`` leaves longer texts out of the sample (not out of
-    scoring), which bounds what the driver holds.
+    labels: doc_id and ``label``. Rows without an id, a label or a text are left out.
+    Each value gives its share of ``rows``, so that common values keep their
+    proportions, but at least LEAST_ROWS. Texts of up to ``max_chars`` are drawn by
+    the hash of their id. Only a value with too few of them also gives longer ones,
+    up to twice as long first. A longer text takes the place of several, which bounds
+    what the driver holds; a value's shortest text is taken however long it is.
     """
-    ids = (
-        labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
-        .groupBy("doc_id")
-        .agg(F.min(label).alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(rows)
+    labelled = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).groupBy("doc_id").agg(F.min(label).alias("label"))
+    lengths = documents.where(F.col("text").isNotNull()).groupBy("doc_id").agg(F.min(F.length("text")).alias("length"))
+    places = F.pow(F.lit(2), F.greatest(F.lit(0), F.ceil(F.log2(F.col("length") / max_chars))))
+    known = lengths.join(labelled, "doc_id").withColumn("places", places).checkpoint()
+
+    of_value = Window.partitionBy("label")
+    shorter = of_value.orderBy("places").rowsBetween(Window.unboundedPreceding, -1)
+    share = F.sum("n").over(of_value) / F.sum("n").over(Window.partitionBy())
+    taken = F.coalesce(F.sum(F.col("n") * F.col("places")).over(shorter), F.lit(0))
+    sizes = known.groupBy("label", "places").agg(F.count("*").alias("n"), F.min(F.struct("length", "doc_id")).alias("shortest"))
+    rates = sizes.select(
+        "label",
+        "places",
+        ((F.greatest(F.lit(LEAST_ROWS), rows * share) - taken) / (F.col("n") * F.col("places"))).alias("rate"),
+        F.when(taken == 0, F.col("shortest.doc_id")).alias("always"),
     )
-    texts = documents.select("doc_id", "text").where(F.length("text") <= max_chars)
-    return texts.join(F.broadcast(ids), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.min("label").alias("label")).orderBy("doc_id").select("text", "label")
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30) < F.col("rate")
+    ids = known.join(F.broadcast(rates), ["label", "places"]).where(drawn | (F.col("doc_id") == F.col("always"))).select("doc_id", "label")
+    shortest = F.min(F.struct(F.length("text").alias("length"), "text"))["text"]
+    texts = documents.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(ids), "doc_id")
+    return texts.groupBy("doc_id").agg(shortest.alias("text"), F.min("label").alias("label")).orderBy("doc_id").select("text", "label")

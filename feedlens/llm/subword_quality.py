@@ -99,7 +99,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 7) -> Model:
 
 
 def fit(documents: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS, max_chars: int = TRAIN_CHARS) -> Model:
-    """A model of the label ``quality`` (0 or 1), fitted on at most ``rows`` labelled documents."""
+    """A model of the label ``quality`` (0 or 1), fitted on about ``rows`` labelled documents."""
     sample = labelled_sample(documents, labels, "quality", rows, max_chars).toArrow()
     return train(sample.column("text").combine_chunks(), sample.column("label").to_numpy())
 

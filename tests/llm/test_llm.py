@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from feedlens.llm import boosting, components, decontaminate, language, mixing, quality_rules, sharding, simhash, subword_quality, url_filter, utf8
+from feedlens.llm import boosting, components, decontaminate, language, mixing, quality_rules, samples, sharding, simhash, subword_quality, url_filter, utf8
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 LETTERS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -161,6 +161,18 @@ def test_language_labels_words_and_documents(spark):
     assert chances.argmax(axis=1).tolist() == [0] * 6 + [1] * 6
 
 
+def test_samples_hold_every_label(spark):
+    short, long = ["kal kelu"] * 3000, ["mora mero " * k for k in (90, 80, 70)]
+    texts, langs = [*short, *long, "tik tok", None, ""], [*["aa"] * 3000, *["bb"] * 3, "cc", "dd", "aa"]
+    docs = documents(spark, texts, lang=langs)
+    found = Counter(map(tuple, samples.labelled_sample(docs, docs.select("doc_id", "lang"), "lang", 400, 100).collect()))
+    assert {(t, "bb") for t in long} | {("tik tok", "cc")} < set(found)
+    assert 300 < found["kal kelu", "aa"] < 500 and {lang for _, lang in found} == {"aa", "bb", "cc"}
+    huge = documents(spark, [t * 1000 for t in long], lang=["bb"] * 3)
+    assert [r.text for r in samples.labelled_sample(huge, huge, "lang", 2, 100).collect()] == [long[2] * 1000]
+    assert language.fit(docs, docs, 400, 100).languages == ["aa", "bb", "cc"]
+
+
 def test_forward_backward_matches_enumeration():
     rng = np.random.default_rng(0)
     evidence, transitions = rng.normal(size=(4, 2)), rng.normal(size=(2, 2))
