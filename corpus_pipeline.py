@@ -15,18 +15,19 @@ from feedlens.llm import decontaminate, language, mixing, sharding, simhash
 from feedlens.sources.tables import read_table
 from feedlens.workspace import new_run_folder
 
-MIN_LANGUAGE_SCORE = 0.4
+MIN_LANGUAGE_CERTAINTY = 0.4
 
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a letter or a clear main language.
+    """Drop documents without a letter and those whose words are not recognised; a clean mix of languages stays.
 
     The model learns from the documents' own ``lang`` values; if there are none, no
     document can be recognised and none is kept.
     """
     model = language.fit(documents, documents.select("doc_id", "lang"))
     found = language.identify(documents, model)
-    return found.where((F.col("language.lang") != language.UNKNOWN) & (F.col("language.score") >= MIN_LANGUAGE_SCORE)).select(*documents.columns)
+    known = (F.col("language.lang") != language.UNKNOWN) & (F.col("language.certainty") >= MIN_LANGUAGE_CERTAINTY)
+    return found.where(known).select(*documents.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:

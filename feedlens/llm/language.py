@@ -192,19 +192,22 @@ def _has_letter(block: utf8.Block, row: int) -> bool:
 
 
 def identify(documents: DataFrame, model: Model) -> DataFrame:
-    """Add a column ``language``: lang, score (share of the words, 0 to 1) and n_words; all rows and other columns stay.
+    """Add a column ``language``: lang, score (share of the words, 0 to 1), certainty and n_words; all rows and other columns stay.
 
-    A text without a letter, a null text, or any text when the model knows no
-    language is ``und`` with score 0.
+    ``certainty`` is the mean over the words of each word's highest probability. It
+    says how surely the words were recognised, also where a text mixes languages and
+    none has a large share. A text without a letter, a null text, or any text when the
+    model knows no language is ``und`` with score and certainty 0.
     """
     fitted = documents.sparkSession.sparkContext.broadcast(model)
 
-    @arrow_udf("struct<lang: string, score: double, n_words: bigint>")
+    @arrow_udf("struct<lang: string, score: double, certainty: double, n_words: bigint>")
     def language(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         languages, weights, transitions, lexicon = fitted.value
         known = utf8.IdSet(lexicon)
         for batch in texts:
-            lang, score, n_words = [UNKNOWN] * len(batch), np.zeros(len(batch)), np.zeros(len(batch), np.int64)
+            lang, n_words = [UNKNOWN] * len(batch), np.zeros(len(batch), np.int64)
+            score, certainty = np.zeros(len(batch)), np.zeros(len(batch))
             for block in utf8.blocks(batch) if languages else ():
                 words, n_rows = features(block, known), len(block.offsets) - 1
                 if not len(words.starts):
@@ -212,12 +215,15 @@ def identify(documents: DataFrame, model: Model) -> DataFrame:
                 chances, _ = forward_backward(_evidence(words, weights), words.rows, transitions)
                 n = np.bincount(words.rows, minlength=n_rows)
                 shares = np.stack([np.bincount(words.rows, column, n_rows) for column in chances.T], axis=1) / np.maximum(n, 1)[:, None]
+                sure = np.bincount(words.rows, chances.max(axis=1), n_rows) / np.maximum(n, 1)
                 for row in np.flatnonzero(n):
                     if _has_letter(block, row):
                         best = int(shares[row].argmax())
                         lang[block.first + row], score[block.first + row] = languages[best], min(1.0, shares[row, best])
+                        certainty[block.first + row] = min(1.0, sure[row])
                 n_words[block.first : block.first + n_rows] = n
-            yield pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score), pa.array(n_words)], names=["lang", "score", "n_words"])
+            columns = [pa.array(lang, pa.string()), pa.array(score), pa.array(certainty), pa.array(n_words)]
+            yield pa.StructArray.from_arrays(columns, names=["lang", "score", "certainty", "n_words"])
 
     return documents.withColumn("language", language("text"))
 

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from feedlens.llm import boosting, components, decontaminate, language, mixing, quality_rules, samples, sharding, simhash, subword_quality, url_filter, utf8
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -161,6 +162,17 @@ def test_language_labels_words_and_documents(spark):
     assert chances.argmax(axis=1).tolist() == [0] * 6 + [1] * 6
 
 
+def test_texts_in_several_languages_stay(spark):
+    rng = random.Random(5)
+    made_up = {"aa": ["kal", "kelu", "kim"], "bb": ["mora", "mero", "muri"], "cc": ["tsik", "tsok", "tsef"]}
+    langs = [*rng.choices(list(made_up), k=300), "aa", "aa"]
+    texts = [" ".join(rng.choices(made_up[lang], k=30)) for lang in langs[:300]]
+    texts += [" ".join(" ".join(rng.choices(words, k=20)) for words in made_up.values()), "12 — 34"]
+    docs = documents(spark, texts, lang=langs)
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == set(range(301))
+    assert language.identify(docs, language.fit(docs, docs)).where("doc_id = 300").first().language.score < 0.4
+
+
 def test_samples_hold_every_label(spark):
     short, long = ["kal kelu"] * 3000, ["mora mero " * k for k in (90, 80, 70)]
     texts, langs = [*short, *long, "tik tok", None, ""], [*["aa"] * 3000, *["bb"] * 3, "cc", "dd", "aa"]
