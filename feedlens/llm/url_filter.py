@@ -60,11 +60,7 @@ class Cascade:
         inside, outside = keys.where(listed).select("key"), keys.where(~F.col(listed)).select("key")
         n_inside, n_outside = inside.count(), outside.count()
         while n_inside:
-            share = min(0.5, n_inside / max(1, n_outside) * math.sqrt(0.5)) if not self.levels else 0.5
-            hashes = max(1, math.ceil(-math.log2(share)))
-            bits = max(64, math.ceil(n_inside * hashes / math.log(2)))
-            if bits > MAX_FILTER_BITS:
-                raise ValueError(f"{n_inside} listed keys need a filter of {bits} bits; judge the list in parts of fewer keys")
+            bits, hashes = _filter_size(n_inside, 0 if self.levels else n_outside)
             self.levels.append((_filter(inside, len(self.levels), bits, hashes), bits, hashes))
             mistaken = outside.where(self._accepts(len(self.levels) - 1, F.col("key"))).checkpoint()
             inside, outside, n_outside = mistaken, inside, n_inside
@@ -85,6 +81,33 @@ class Cascade:
         return answer
 
 
+class SplitCascade:
+    """As Cascade, for any number of listed keys: keys are dealt by hash to as many cascades as keep each filter near MAX_FILTER_BITS."""
+
+    def __init__(self, keys: DataFrame, listed: str):
+        n_inside, n_outside = keys.agg(F.count_if(listed), F.count_if(~F.col(listed))).first()
+        n_parts = -(-_filter_size(n_inside, n_outside)[0] // MAX_FILTER_BITS)
+        self.parts = [Cascade(keys.where(_part(F.col("key"), n_parts) == k) if n_parts > 1 else keys, listed) for k in range(n_parts)]
+
+    def contains(self, key: Column) -> Column:
+        """Whether a key of the corpus is listed."""
+        answer = self.parts[0].contains(key)
+        for k, cascade in enumerate(self.parts[1:], 1):
+            answer = F.when(_part(key, len(self.parts)) == k, cascade.contains(key)).otherwise(answer)
+        return answer
+
+
+def _part(key: Column, n_parts: int) -> Column:
+    return F.pmod(F.xxhash64(key, F.lit(-1)), F.lit(n_parts))
+
+
+def _filter_size(n_inside: int, n_outside: int) -> tuple[int, int]:
+    """Bits and hashes of a filter of ``n_inside`` keys that accepts few enough of ``n_outside`` others, half of them at most."""
+    share = min(0.5, max(1, n_inside) / max(1, n_outside) * math.sqrt(0.5))
+    hashes = max(1, math.ceil(-math.log2(share)))
+    return max(64, math.ceil(n_inside * hashes / math.log(2))), hashes
+
+
 def _places(key: Column, level: int, bits: int, hashes: int) -> list[Column]:
     return [F.pmod(F.xxhash64(key, F.lit(level), F.lit(k)), F.lit(bits)) for k in range(hashes)]
 
@@ -116,7 +139,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     keys = page_keys(F.col("host"), F.col("path"), sorted(map(tuple, shapes)))
     corpus = pages.select(F.explode(keys).alias("key")).distinct().join(listed, "key", "left")
     corpus = corpus.select("key", *(F.coalesce(F.col("verdict") == v, F.lit(False)).alias(v) for v in VERDICTS)).checkpoint()
-    cascades = {v: Cascade(corpus, v) for v in VERDICTS}
+    cascades = {v: SplitCascade(corpus, v) for v in VERDICTS}
 
     def judged(key: Column) -> Column:
         verdict = F.when(cascades["block"].contains(key), "block").when(cascades["allow"].contains(key), "allow")

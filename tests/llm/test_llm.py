@@ -229,6 +229,15 @@ def test_cascade_is_exact_over_its_keys(spark):
     assert keys.where(cascade.contains(F.col("key")) != F.col("listed")).count() == 0
 
 
+def test_long_url_lists_are_split(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "MAX_FILTER_BITS", 256)
+    rules = spark.range(400).selectExpr("concat('h', id, '.org') AS host", "'/' AS path", "if(id % 3 = 0, 'allow', 'block') AS verdict")
+    pages = spark.range(800).selectExpr("id", "concat('http://h', id, '.org/x') AS url")
+    for row in url_filter.judge_urls(pages, rules).collect():
+        rule = f"h{row.id}.org/" if row.id < 400 else None
+        assert (row.rule, row.verdict) == (rule, "block" if rule and row.id % 3 else "allow")
+
+
 def test_mix_meets_targets_and_limits(spark, monkeypatch):
     monkeypatch.setattr(mixing, "ROWS_PER_SLICE", 100)
     rng = random.Random(9)
