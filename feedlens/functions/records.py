@@ -2,22 +2,33 @@
 
 Messages travel as JSON objects. Parsing uses ``from_json`` with an all-text
 schema: field names match exactly (case-sensitive), extra fields are dropped,
-missing fields and JSON null give NULL, and a value that is not a JSON object
-gives a row of NULL fields. Encoding keeps NULL members and writes timestamps as
+missing fields and JSON null give NULL, numbers keep their written digits, and a
+value that is not a JSON object gives a row of NULL fields. Encoding keeps NULL members and writes timestamps as
 'yyyy-MM-dd HH:mm:ss', with '.ffffff' only when the second has a fraction.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import ArrayType, StringType, StructType, TimestampNTZType, TimestampType
 
+from feedlens.functions.numbers import integer_part
 from feedlens.functions.times import MICROS_PER_DAY
+from feedlens.schemas import KEY_FIELD
 
 # Options for to_json: keep NULL members instead of omitting them.
 JSON_WRITE_OPTIONS = {"ignoreNullFields": "false"}
 
+# Put behind a text while it is parsed; only a complete text leaves it readable.
+_END = "_end"
+
+# How from_json prints fractional numbers, and those of them that integer rules can't read.
+PRINTED_DOUBLE = r"^-?([0-9]+\.[0-9]+(E-?[0-9]+)?|Infinity)\z"
+PRINTED_EXPONENT = r"^-?([0-9]\.[0-9]+E-?[0-9]+|Infinity)\z"
+
 
 def decode_payload(data: Column) -> Column:
     """UTF-8 text of a binary payload; each invalid byte sequence becomes U+FFFD."""
@@ -27,12 +38,40 @@ def decode_payload(data: Column) -> Column:
 def parse_record(text: Column, schema: StructType) -> Column:
     """Struct of ``schema`` parsed from text that is one JSON object; NULL for any other text.
 
-    ``from_json`` stops at the end of the first object. Read as the only element
-    of an array, the text must be complete, so text after the object, a second
-    object and single-quoted names make it malformed.
+    ``from_json`` stops at the end of the first object. Here the text is the first of two
+    elements of an array, the second being a marker. The marker is found there only if the
+    text is one complete value, so text after the object, a second object, brackets that
+    close the array early and single-quoted names all give NULL. The struct has a further
+    field, ``_end``.
+    """
+    elements = F.from_json(
+        F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"1"}}]')), ArrayType(StructType([*schema.fields]).add(_END, StringType())), {"allowSingleQuotes": "false"}
+    )
+    return _with(elements, lambda found: F.when((F.size(found) == 2) & (F.get(found, F.lit(1))[_END] == "1"), found[0]))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def field_text(text: Column, parsed: Column, name: str, printed: str = PRINTED_DOUBLE) -> Column:
+    """One field of a :func:`parse_record` result as text, a number as it is written in the message.
+
+    ``from_json`` prints a fractional number anew, so that 1.50 becomes 1.5 and 12345678.0
+    becomes 1.2345678E7. A value that matches ``printed`` is therefore looked up in the text,
+    where a quoted name before a colon is always a field.
     """
-    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), {"allowSingleQuotes": "false"})
-    return F.get(F.transform(F.array(element), lambda found: F.when(F.size(found) == 1, found[0])), F.lit(0))
+    value = parsed.getField(name)
+    written = F.nullif(F.regexp_extract(text, rf'"{name}"\s*:\s*(-?[0-9][-+.0-9eE]*)', 1), F.lit(""))
+    return F.when(value.rlike(printed), F.coalesce(written, value)).otherwise(value)
+
+
+def message_key(text: Column, feed: str) -> Column:
+    """The post key of a feed's message; NULL if the text is no JSON object or the key no 32-bit integer."""
+    name = KEY_FIELD[feed]
+    schema = StructType().add(name, StringType())
+    return _with(parse_record(text, schema), lambda parsed: integer_part(field_text(text, parsed, name, PRINTED_EXPONENT)))
 
 
 def is_parsed_object(parsed: Column) -> Column:

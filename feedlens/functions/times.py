@@ -39,6 +39,11 @@ def utc_instant(local: Column) -> Column:
     )
 
 
+def wall_micros(local: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a TIMESTAMP_NTZ value, as a clock without changes counts them."""
+    return F.unix_micros(utc_instant(local))
+
+
 def parse_utc_timestamp(text: Column) -> Column:
     """Local date-time text read as UTC; NULL for any other text or an invalid date."""
     local = F.when(text.rlike(LOCAL_DATETIME_TEXT), text.try_cast("timestamp_ntz"))

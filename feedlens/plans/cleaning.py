@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlens.functions.numbers import decimal_number, follower_count, integer_part
-from feedlens.functions.records import parse_record
+from feedlens.functions.records import PRINTED_DOUBLE, PRINTED_EXPONENT, field_text, parse_record
 from feedlens.functions.text import join_name, null_if_placeholder, remove_text
 from feedlens.functions.times import parse_utc_timestamp
 from feedlens.schemas import CLEAN_COLUMNS, RAW_FIELDS, SAVE_LOCATION_MARKER, raw_schema
 
-_RAW = "_raw"
+_RAW, _TEXT = "_raw", "_message"
 
 
 def parse_messages(
@@ -37,16 +37,18 @@ def parse_messages(
     text: str = "value",
     keep: Sequence[str] = (),
     fields: Sequence[str] | None = None,
+    printed: str = PRINTED_DOUBLE,
 ) -> DataFrame:
     """Kept columns plus raw fields, all as text, parsed from JSON column ``text``.
 
     ``fields`` limits the parse to those raw fields (all of the feed's by
     default); the JSON reader then skips the others without building strings.
+    ``printed`` tells which numbers are looked up as written (see :func:`field_text`).
     """
     names = [name for name in RAW_FIELDS[feed] if fields is None or name in fields]
     schema = StructType([f for f in raw_schema(feed).fields if f.name in names])
-    parsed = messages.select(*keep, parse_record(F.col(text), schema).alias(_RAW))
-    return parsed.select(*keep, *[F.col(f"{_RAW}.{name}").alias(name) for name in names])
+    parsed = messages.select(*keep, F.col(text).alias(_TEXT), parse_record(F.col(text), schema).alias(_RAW))
+    return parsed.select(*keep, *[field_text(F.col(_TEXT), F.col(_RAW), name, printed).alias(name) for name in names])
 
 
 def _pin_columns() -> dict[str, tuple[Column, tuple[str, ...]]]:
@@ -113,21 +115,6 @@ def raw_fields_for(feed: str, columns: Sequence[str] | None) -> list[str] | None
     return sorted({field for c in columns for field in specs[c][1]})
 
 
-def clean_pin_fields(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Typed pin rows from raw pin fields (see :func:`clean_fields`)."""
-    return clean_fields(raw, "pin", keep)
-
-
-def clean_geo_fields(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Typed geo rows from raw geo fields (see :func:`clean_fields`)."""
-    return clean_fields(raw, "geo", keep)
-
-
-def clean_user_fields(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Typed user rows from raw user fields (see :func:`clean_fields`)."""
-    return clean_fields(raw, "user", keep)
-
-
 def observe_cleaning(cleaned: DataFrame, feed: str) -> DataFrame:
     """Attach the metrics 'messages' and 'null_keys' under a unique name ``clean_<feed>_<id>``."""
     return cleaned.observe(
@@ -151,7 +138,7 @@ def clean_messages(
     """
     if columns is not None:
         columns = ["ind", *[c for c in columns if c != "ind"]]
-    raw = parse_messages(messages, feed, text, keep, raw_fields_for(feed, columns))
+    raw = parse_messages(messages, feed, text, keep, raw_fields_for(feed, columns), PRINTED_EXPONENT)
     return observe_cleaning(clean_fields(raw, feed, keep, columns), feed)
 
 

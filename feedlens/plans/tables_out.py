@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedlens.workspace import session_conf
 
@@ -56,6 +57,12 @@ def register(spark: SparkSession, name: str, path: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
 
 
+def register_empty(spark: SparkSession, name: str, schema: StructType) -> None:
+    """Point the lasting name ``name`` at a table without rows, whose folder may hold no file to read columns from."""
+    columns = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT {columns} WHERE false")
+
+
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
     """Write every table under ``folder``, then register all names; returns their row counts.
 

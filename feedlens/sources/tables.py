@@ -30,15 +30,11 @@ def read_table_stream(
 ) -> DataFrame:
     """The table ``<root>/<name>.parquet`` read as a stream from its first file on.
 
-    A table stored as one file is streamed from its folder with a file-name
-    filter (a file stream source needs a folder); a table stored as a folder
-    of files is streamed from that folder, picking up files added later.
+    A table can be one file or a folder of files; files added to the folder later are
+    picked up. A file stream accepts a single file only as a pattern, so the path is
+    given as a pattern that no other name matches.
     """
-    path = f"{root.rstrip('/')}/{name}.parquet"
-    files = spark.read.parquet(path).inputFiles()
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
-    return reader.parquet(path)
+    return reader.parquet(f"{root.rstrip('/')}/[{name[0]}]{name[1:]}.parquet")

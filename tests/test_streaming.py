@@ -199,37 +199,34 @@ def test_late_records_are_kept_and_missing_feeds_are_empty(spark, scratch):
     assert st.stream_ingest_geo(spark, scratch).count() == 0
 
 
-def test_merge_stopped_before_its_commit_changes_nothing(spark, scratch, monkeypatch):
+def test_upserts_keep_new_data_after_a_fresh_checkpoint(spark, scratch):
+    """Records made up for the test: the table goes on with a new checkpoint, older and newer records mixed."""
     import datetime as dt
 
-    from pyspark.sql import DataFrameWriter
-
-    from feedlens.streaming.stateful import _current_versions, merge_latest
-
-    def batch(*rows):
-        columns = "ind int, title string, arrival_at timestamp_ntz, shard_id string, sequence_number string"
-        return spark.createDataFrame([(k, t, dt.datetime(2024, 1, d), "s", "1") for k, t, d in rows], columns)
-
-    def stored():
-        folders = [f"{folder}/bucket={bucket}" for bucket, folder in _current_versions(spark, scratch).items()]
-        return sorted((r.ind, r.title) for r in spark.read.parquet(*folders).collect())
-
-    merge_latest(spark, batch((1, "a", 1), (2, "b", 5), (3, "c", 1)), scratch, 0, buckets=2)
-    write = DataFrameWriter.parquet
-
-    def stopped(self, path, *args, **kwargs):
-        if path.endswith("/commits"):
-            raise RuntimeError("stopped")
-        return write(self, path, *args, **kwargs)
-
-    second = batch((1, "newer", 2), (2, "older", 4), (4, "d", 1))
-    monkeypatch.setattr(DataFrameWriter, "parquet", stopped)
-    try:
-        merge_latest(spark, second, scratch, 1, buckets=2)
-    except RuntimeError:
-        pass
-    monkeypatch.undo()
-    assert stored() == [(1, "a"), (2, "b"), (3, "c")]
-    for _ in range(2):
-        merge_latest(spark, second, scratch, 1, buckets=2)
-        assert stored() == [(1, "newer"), (2, "b"), (3, "c"), (4, "d")]
+    from feedlens.schemas import RECORD_LOG_SCHEMA
+    from feedlens.streaming import stateful
+
+    def deliver(number, *records):
+        rows = [(str(n), "post-pin-feed", "s", "test", dt.datetime(2024, 1, day), bytearray(b'{"index": %d, "title": "%s"}' % (key, title))) for n, (key, title, day) in enumerate(records)]
+        log = f"{scratch}/log{number}"
+        spark.createDataFrame(rows, "sequence_number string, stream_name string, shard_id string, partition_key string, arrival_at timestamp_ntz, data binary").write.parquet(log)
+        for start, table in ((stateful.start_upsert_latest_pins, "pins"), (stateful.start_live_posts, "posts")):
+            stream = spark.readStream.schema(RECORD_LOG_SCHEMA).parquet(log)
+            start(stream, f"{scratch}/{table}", f"{scratch}/ck/{table}{number}", {"availableNow": True}).awaitTermination()
+        assert stateful.read_live_posts(spark, f"{scratch}/posts").count() == stateful.read_latest_pins(spark, f"{scratch}/pins").count()
+        return sorted((r.ind, r.title) for r in stateful.read_latest_pins(spark, f"{scratch}/pins").collect())
+
+    first = [(1, b"a", 1), (2, b"b", 5), (3, b"c", 1)]
+    assert deliver(0, *first) == [(1, "a"), (2, "b"), (3, "c")]
+    assert deliver(1, (1, b"newer", 2), (2, b"older", 4), (4, b"d", 1)) == [(1, "newer"), (2, "b"), (3, "c"), (4, "d")]
+    assert deliver(2, *first) == [(1, "newer"), (2, "b"), (3, "c"), (4, "d")]
+
+
+def test_names_never_show_rows_of_an_earlier_run(spark, scratch, tables_small):
+    st.stream_ingest(spark, tables_small)
+    assert spark.table("geo_stream_table").count() > 0
+    records = read_table(spark, tables_small, "stream_records").where(F.col("stream_name") == STREAM_NAMES["pin"])
+    records.write.parquet(f"{scratch}/stream_records.parquet")
+    st.stream_ingest(spark, scratch)
+    table = spark.newSession().table("geo_stream_table")
+    assert table.count() == 0 and table.dtypes == _batch_feed(spark, tables_small, "geo").dtypes
