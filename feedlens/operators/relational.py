@@ -17,13 +17,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Column of :func:`collapsed`: how many equal rows a row stands for.
+ROWS = "_rows"
+
+
 def keyed_multiplicity(df: DataFrame, key: str, cols: Sequence[str], name: str) -> DataFrame:
     """Rows per (key, *cols) as column ``name``; rows with a NULL key are dropped.
 
     Partial aggregation runs before the shuffle, so repeated records of a hot
-    key collapse on the map side.
+    key collapse on the map side. Rows of :func:`collapsed` count as often as they stand for.
+    """
+    rows = F.sum(ROWS) if ROWS in df.columns else F.count(F.lit(1))
+    return df.where(F.col(key).isNotNull()).groupBy(key, *cols).agg(rows.alias(name))
+
+
+def collapsed(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
+    """Equal rows as one, with their number in ``ROWS``, dealt out by ``key``.
+
+    When several reports aggregate and join the same feed by its key, they can share this:
+    kept in memory, it needs no further shuffle for either.
     """
-    return df.where(F.col(key).isNotNull()).groupBy(key, *cols).agg(F.count(F.lit(1)).alias(name))
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return keyed_multiplicity(df, key, cols, ROWS).repartition(partitions, key)
+
+
+def of_rows(df: DataFrame, *cols: str | Column) -> DataFrame:
+    """``df.select(*cols)`` that keeps the number of rows that each row stands for."""
+    return df.select(*cols, *([ROWS] if ROWS in df.columns else []))
 
 
 def pair_weights(

@@ -11,8 +11,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedlens.plans import health, quarantine, reports, tags, text_reports
+from feedlens.plans import health, posting, quarantine, reach, reports, tags, text_reports
 from feedlens.plans.batch import batch_refresh as _batch_refresh
 from feedlens.plans.cleaning import clean_geo as _clean_geo
 from feedlens.plans.cleaning import clean_pin as _clean_pin
@@ -168,6 +169,35 @@ def related_tags(spark: SparkSession, root: str) -> DataFrame:
     return tags.related_tags(cleaned_feeds(spark, root, pin=["ind", "tag_list"])["pin"])
 
 
+def posting_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each poster's bursts of posts without a day's pause."""
+    f = cleaned_feeds(spark, root, pin=["poster_name"], geo=["timestamp"])
+    return posting.posting_sessions(f["geo"], f["pin"])
+
+
+def follower_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Each post's change in followers since the poster's last post with a known count."""
+    f = cleaned_feeds(spark, root, pin=["poster_name", "follower_count"], geo=["timestamp"])
+    return posting.follower_growth(f["geo"], f["pin"])
+
+
+def nearby_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of posts made within 25 kilometres of each other."""
+    return posting.nearby_posts(cleaned_feeds(spark, root, geo=["coordinates"])["geo"])
+
+
+def poster_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate number of posters per month and category, from summaries that two deliveries of messages add up to."""
+    path = f"{new_run_folder(spark, 'poster_reach')}/daily"
+    topics, deliveries = read_topics(spark, root), []
+    for part in (0, 1):
+        own = {feed: topics[feed].where(F.col("topic_offset") % 2 == part) for feed in ("geo", "pin")}
+        deliveries.append({"geo": _clean_geo(own["geo"], columns=["timestamp"]), "pin": _clean_pin(own["pin"], columns=["poster_name", "category"])})
+    reach.add_daily_posters(deliveries[0], None, path)
+    reach.add_daily_posters(deliveries[1], deliveries[0], path)
+    return reach.poster_reach(spark, path)
+
+
 def quarantine_messages(spark: SparkSession, root: str) -> DataFrame:
     """Rejected messages with their reason; accepted ones go, cleaned, to one table per feed."""
     return quarantine.quarantine_messages(spark, read_topics(spark, root), new_run_folder(spark, "quarantine"))

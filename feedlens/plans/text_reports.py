@@ -28,8 +28,8 @@ def ordered_reports(spark: SparkSession, topics: dict[str, DataFrame], run_folde
     ``run_folder`` must be new for each run. When all files are complete, the view
     ``<report>_text`` is pointed at the report's new lines.
     """
-    reports = all_reports(*write_cleaned(spark, topics, f"{run_folder}/cleaned"))
-    paths = write_tables({name: numbered(name, report) for name, report in reports.items()}, f"{run_folder}/numbered")
+    with all_reports(*write_cleaned(spark, topics, f"{run_folder}/cleaned")) as reports:
+        paths = write_tables({name: numbered(name, report) for name, report in reports.items()}, f"{run_folder}/numbered")
     tables = {name: spark.read.parquet(path) for name, path in paths.items()}
     for name, table in tables.items():
         write_csv(table.coalesce(1).sortWithinPartitions("position").drop("position"), f"{run_folder}/text/{name}")

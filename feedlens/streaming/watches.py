@@ -65,7 +65,7 @@ def start_location_watch(records: DataFrame, path: str, checkpoint: str, trigger
 def read_late_locations(spark: SparkSession, path: str, hours: int = 1) -> DataFrame:
     """Posts whose location came more than ``hours`` after them, or has not come although that time has passed."""
     arrivals = spark.read.parquet(path)
-    latest = F.lit(arrivals.agg(F.max("latest")).first()[0]).cast("timestamp_ntz")
+    latest = F.lit(arrivals.agg(F.max("latest").cast("string")).first()[0]).cast("timestamp_ntz")
     posts = arrivals.where("ind is not null").groupBy("ind").agg(F.min("post_arrived_at").alias("post_arrived_at"), F.min("location_arrived_at").alias("location_arrived_at"))
     return posts.where(F.coalesce("location_arrived_at", latest) > F.col("post_arrived_at") + F.expr(f"INTERVAL {hours} HOURS"))
 

@@ -8,6 +8,7 @@ fall back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from contextlib import contextmanager
@@ -34,6 +35,12 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/feedlens/{purpose}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_folder(spark: SparkSession, purpose: str, root: str) -> str:
+    """The folder under the shared folder in which all runs of a job over the tables in ``root`` keep their files."""
+    name = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_folder(spark)}/feedlens/{purpose}/{name}"
+
+
 @contextmanager
 def session_conf(spark: SparkSession, settings: dict[str, str]):
     """Apply SQL settings for the duration of a block, then restore the previous values."""

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.plans import from_tables, health, tags
+from feedlens.plans.batch import batch_refresh
 from feedlens.plans.cleaning import clean_messages
 from feedlens.plans.quarantine import quarantine_messages
 from feedlens.plans.text_reports import ordered_reports
 from feedlens.schemas import KEY_FIELD, STREAM_NAMES
-from feedlens.sources.backfill import backfill_missing_rows
+from feedlens.sources import from_tables as queries
+from feedlens.sources.backfill import backfill_missing_rows, replay_rejected_messages, with_sent
 from feedlens.sources.tables import read_sources, read_table, read_topics
 from feedlens.streaming import from_tables as streams
 from feedlens.streaming.ingest import decode_feed
@@ -54,6 +56,38 @@ def test_backfill_sends_each_missing_row_once(spark, scratch, tables_small):
     for r in sent[:20]:
         assert list(json.loads(r.value)) == sources[r.feed].columns
     assert backfill_missing_rows(spark, sources, topics, f"{scratch}/sent").count() == 0
+    # Read with the topics, the sent messages count like any others.
+    extended = with_sent(spark, topics, f"{scratch}/sent")
+    assert backfill_missing_rows(spark, sources, extended, f"{scratch}/again").count() == 0
+    counts = {r.table_name: r.row_count for r in batch_refresh(spark, extended, f"{scratch}/refresh").collect()}
+    for feed, topic in topics.items():
+        assert counts[f"clean_{feed}"] == topic.count() + sum(r.feed == feed for r in sent)
+
+
+def test_backfill_query_sends_nothing_twice(spark, tables_small):
+    first = rows_of(queries.backfill_missing_rows(spark, tables_small))
+    assert first and rows_of(queries.backfill_missing_rows(spark, tables_small)) == first
+
+
+def test_rejected_messages_are_repaired_from_their_source_rows(spark, scratch):
+    # Messages made up for the test, all of them deliberately broken.
+    values = ['{"IND": 1, "age": 3}', '{"age": 3, "ind" : "2" , "x', '{"ind": 3', '{"ind": 99}]', '{"ind": 99999999999}', "", '{"ind": 2.5}]', '{"ind": x, "Ind": -4}']
+    topics = {"user": spark.createDataFrame([(k % 2, k, value) for k, value in enumerate(values)] + [(0, 0, values[0])], MESSAGES)}
+    sources = {"user": spark.createDataFrame([(1, "a"), (2, None), (2, None), (3, "c"), (-4, "d")], "ind bigint, first_name string")}
+    for _ in range(2):
+        got = {r.topic_offset: (r.ind, r.value and json.loads(r.value)) for r in replay_rejected_messages(spark, sources, topics, f"{scratch}/sent").collect()}
+        row = lambda key, name: (key, {"ind": key, "first_name": name})
+        assert got == {0: row(1, "a"), 1: row(2, None), 7: row(-4, "d"), **dict.fromkeys((2, 3, 4, 5, 6), (None, None))}
+        extended = with_sent(spark, topics, f"{scratch}/sent")["user"]
+        assert sorted(r.ind for r in clean_messages(extended, "user").where("ind is not null").collect()) == [-4, 1, 2]
+
+
+def test_replay_covers_every_rejected_message(spark, tables_odd):
+    got = queries.replay_rejected_messages(spark, tables_odd)
+    keys = ["topic", "topic_partition", "topic_offset"]
+    rejected = from_tables.quarantine_messages(spark, tables_odd)
+    assert rows_of(got.select(*keys)) == rows_of(rejected.select(*keys))
+    assert 0 < got.where("value is not null").count() <= got.count()
 
 
 def test_text_reports_are_in_order(spark, scratch, tables_small):
