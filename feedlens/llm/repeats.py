@@ -40,6 +40,9 @@ CELL = 16
 SORTED_CELLS = 2_000
 LARGEST_CORE = 50_000
 
+#: Bits of a position in a block, whose texts have up to 2 GB.
+PLACE_BITS = 31
+
 _REACH = LENGTH - ANCHOR + 1  # windows that can share an anchor
 _PLACE = "array<struct<anchor: bigint, content: bigint, place: bigint>>"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
@@ -58,7 +61,8 @@ def _anchored(block: utf8.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
         return (np.zeros(0, np.int64),) * 4
     at = np.arange(len(data) - ANCHOR + 1)
     hashes = utf8.byte_hashes(data, at, at + ANCHOR)
-    low = np.uint64(len(data).bit_length())
+    # Hashes lose the same bits in every block, or equal windows could pick different anchors.
+    low = np.uint64(PLACE_BITS)
     least = ((hashes >> low) << low) | at.astype(np.uint64)
     reach = 1
     while reach < _REACH:  # the smallest over ever longer runs of strings, the first among equals
