@@ -29,6 +29,8 @@ WINDOW = 13
 SHINGLE = 5
 SHINGLES_PER_BLOCK = 1_000_000
 WINDOWS_PER_BLOCK = 100_000
+#: So many blocks of windows are matched in one pass over the documents; the result is stored in between.
+BLOCKS_PER_PASS = 8
 CONTAMINATED_SHARE = 20
 
 
@@ -199,7 +201,9 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
     windows = benchmark_windows(documents, benchmark).checkpoint()
     spark = documents.sparkSession
     judged = documents.withColumn("passages", F.lit(None).cast(_MATCH))
-    for block in _in_blocks(windows, "words", WINDOWS_PER_BLOCK) if windows.head(1) else [windows.limit(0).toArrow()]:
+    for number, block in enumerate(_in_blocks(windows, "words", WINDOWS_PER_BLOCK) if windows.head(1) else [windows.limit(0).toArrow()]):
+        if number and number % BLOCKS_PER_PASS == 0:
+            judged = judged.checkpoint()
         prefix = block.column("prefix").to_numpy().view(np.uint64)
         order = np.argsort(prefix, kind="stable")
         words = [np.array(x, np.int64).view(np.uint64) for x in block.column("words").to_pylist()]

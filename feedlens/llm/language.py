@@ -206,22 +206,22 @@ def identify(documents: DataFrame, model: Model) -> DataFrame:
         languages, weights, transitions, lexicon = fitted.value
         known = utf8.IdSet(lexicon)
         for batch in texts:
-            lang, n_words = [UNKNOWN] * len(batch), np.zeros(len(batch), np.int64)
-            score, certainty = np.zeros(len(batch)), np.zeros(len(batch))
-            for block in utf8.blocks(batch) if languages else ():
+            n_words, letters = np.zeros(len(batch), np.int64), np.zeros(len(batch), bool)
+            votes, sure = np.zeros((len(batch), len(languages))), np.zeros(len(batch))
+            for block in utf8.blocks(batch, in_pieces=True) if languages else ():
                 words, n_rows = features(block, known), len(block.offsets) - 1
                 if not len(words.starts):
                     continue
                 chances, _ = forward_backward(_evidence(words, weights), words.rows, transitions)
-                n = np.bincount(words.rows, minlength=n_rows)
-                shares = np.stack([np.bincount(words.rows, column, n_rows) for column in chances.T], axis=1) / np.maximum(n, 1)[:, None]
-                sure = np.bincount(words.rows, chances.max(axis=1), n_rows) / np.maximum(n, 1)
-                for row in np.flatnonzero(n):
-                    if _has_letter(block, row):
-                        best = int(shares[row].argmax())
-                        lang[block.first + row], score[block.first + row] = languages[best], min(1.0, shares[row, best])
-                        certainty[block.first + row] = min(1.0, sure[row])
-                n_words[block.first : block.first + n_rows] = n
+                own = slice(block.first, block.first + n_rows)
+                votes[own] += np.stack([np.bincount(words.rows, column, n_rows) for column in chances.T], axis=1)
+                sure[own] += np.bincount(words.rows, chances.max(axis=1), n_rows)
+                n_words[own] += np.bincount(words.rows, minlength=n_rows)
+                letters[own] |= [_has_letter(block, row) for row in range(n_rows)]
+            best = votes.argmax(axis=1) if languages else np.zeros(len(batch), np.int64)
+            share = votes.max(axis=1, initial=0) / np.maximum(n_words, 1)
+            lang = [languages[k] if known else UNKNOWN for k, known in zip(best.tolist(), letters.tolist(), strict=True)]
+            score, certainty = (np.where(letters, np.minimum(1.0, x), 0.0) for x in (share, sure / np.maximum(n_words, 1)))
             columns = [pa.array(lang, pa.string()), pa.array(score), pa.array(certainty), pa.array(n_words)]
             yield pa.StructArray.from_arrays(columns, names=["lang", "score", "certainty", "n_words"])
 

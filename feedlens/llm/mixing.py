@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.llm.rows import row_hash
+from feedlens.llm.rows import columns_of, row_hash
 from feedlens.sources.tables import read_table
 
 MAX_PASSES = 3
@@ -83,19 +83,20 @@ def queue_documents(documents: DataFrame, weights: DataFrame, max_passes: int =
     sizes = sizes.join(weights.select(_source_key().alias("_source"), "weight"), "_source")
     ahead = Window.partitionBy("_source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     places = sums.select("_source", "_slice", F.coalesce(F.sum("_size").over(ahead), F.lit(0)).alias("_ahead"))
-    places = places.join(source_targets(sizes, max_passes).drop("source"), "_source")
+    targets = source_targets(sizes, max_passes).select("_source", F.struct("weight", "source_size", "target").alias("_own"))
+    places = places.join(targets, "_source")
 
     within = Window.partitionBy("_source", "_slice").orderBy("_order", "_tie").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     due = F.col("_ahead") + F.sum("size").over(within)
-    passes = F.floor((F.col("target") + 0.5 - F.col("_due")) / F.col("source_size")) + 1
+    passes = F.floor((F.col("_own.target") + 0.5 - F.col("_due")) / F.col("_own.source_size")) + 1
     mix = F.struct(
-        "weight",
-        "source_size",
-        "target",
-        (F.col("_due") / F.col("weight")).alias("finish"),
-        F.when(F.col("source_size") == 0, 1).otherwise(F.greatest(F.lit(0), F.least(F.lit(max_passes), passes))).cast("int").alias("passes"),
+        "_own.weight",
+        "_own.source_size",
+        "_own.target",
+        (F.col("_due") / F.col("_own.weight")).alias("finish"),
+        F.when(F.col("_own.source_size") == 0, 1).otherwise(F.greatest(F.lit(0), F.least(F.lit(max_passes), passes))).cast("int").alias("passes"),
     )
-    return queued.join(places, ["_source", "_slice"]).withColumn("_due", due).select(*documents.columns, mix.alias("mix"))
+    return queued.join(places, ["_source", "_slice"]).withColumn("_due", due).select(*columns_of(documents), mix.alias("mix"))
 
 
 def mixed_documents(queued: DataFrame) -> DataFrame:

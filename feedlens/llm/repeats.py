@@ -222,9 +222,9 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """
     documents = documents.drop("unique")
     documents = documents.withColumn("_row", row_hash(documents))
-    spans = repeated_spans(documents.select("_row", "text"))
+    spans = repeated_spans(documents.select("_row", "text")).withColumnRenamed("spans", "_spans")
     joined = documents.join(spans, "_row", "left")
-    return joined.withColumn("unique", arrow_udf(_cut_out, f"struct<kept: binary, removed: {_SPANS}>")("text", "spans")).drop("_row", "spans")
+    return joined.withColumn("unique", arrow_udf(_cut_out, f"struct<kept: binary, removed: {_SPANS}>")("text", "_spans")).drop("_row", "_spans")
 
 
 def unrepeated_text(spark: SparkSession, root: str) -> DataFrame:

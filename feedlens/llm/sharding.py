@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.rows import row_hash
+from feedlens.llm.rows import columns_of, row_hash
 from feedlens.sources.tables import read_table
 
 SHARD_BYTES = 64 << 20
@@ -62,19 +62,28 @@ def assign_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFra
 
     A document's size is its text's UTF-8 length; a null counts 0. Every shard holds
     at most ``max_bytes``, unless one document alone is larger: it gets a shard of its
-    own. Rows that are equal in every column count as one record and stay together.
-    The result depends on the rows' contents only. An input column ``shard`` is replaced.
+    own. The result depends on the rows' contents only, except that copies of one row
+    which together exceed the limit are numbered as they are read. An input column
+    ``shard`` is replaced.
     """
     documents = documents.drop("shard")
-    hashed = row_hash(documents)
-    directory, depth = shard_directory(documents.select(hashed.alias("hash"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("bytes")), max_bytes)
-    dealt = documents.withColumn("_hash", hashed).withColumn("_cell", _prefix(F.col("_hash"), depth))
-    own = F.get(F.filter("shards", lambda s: _prefix(F.col("_hash"), s.depth) == s.prefix), F.lit(0))
+    dealt = documents.withColumns({"_hash": row_hash(documents), "_bytes": F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")})
+    sizes = dealt.select(F.col("_hash").alias("hash"), F.col("_bytes").alias("bytes"))
+    directory, depth = shard_directory(sizes, max_bytes)
+    if not directory.select(F.inline("shards")).where(f"bytes > {max_bytes} and rows > 1").isEmpty():
+        # Equal rows have equal hashes, which no further bit tells apart. Stored with a number each, they can split.
+        copies = sizes.groupBy(F.col("hash").alias("_hash")).agg(F.sum("bytes").alias("bytes"), F.count("*").alias("n"))
+        copies = copies.where(f"bytes > {max_bytes} and n > 1").select("_hash").checkpoint()
+        numbered = dealt.join(copies, "_hash", "left_semi").withColumn("_hash", F.xxhash64("_hash", F.monotonically_increasing_id())).checkpoint()
+        dealt = dealt.join(copies, "_hash", "left_anti").unionByName(numbered)
+        directory, depth = shard_directory(dealt.select(F.col("_hash").alias("hash"), F.col("_bytes").alias("bytes")), max_bytes)
+    own = F.get(F.filter("_shards", lambda s: _prefix(F.col("_hash"), s.depth) == s.prefix), F.lit(0))
     name = F.concat(F.lit("b"), F.expr("if(_own.depth = 0, '', lpad(bin(_own.prefix), _own.depth, '0'))"))
     return (
-        dealt.join(directory.withColumnRenamed("cell", "_cell"), "_cell")
+        dealt.withColumn("_cell", _prefix(F.col("_hash"), depth))
+        .join(directory.toDF("_cell", "_shards"), "_cell")
         .withColumn("_own", own)
-        .select(*documents.columns, F.struct(name.alias("name"), "_own.bytes", "_own.rows").alias("shard"))
+        .select(*columns_of(documents), F.struct(name.alias("name"), "_own.bytes", "_own.rows").alias("shard"))
     )
 
 

@@ -26,7 +26,7 @@ from pyspark.sql.functions import arrow_udf
 
 from feedlens.llm import utf8
 from feedlens.llm.components import connected_components
-from feedlens.llm.rows import row_hash, whole_groups
+from feedlens.llm.rows import columns_of, row_hash, whole_groups
 from feedlens.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -209,7 +209,7 @@ def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", size: int =
     found = near_duplicates(marked.select("_row", "text"), "_row", size, max_bits)
     first = found.where(F.col("_row") == F.col("component_id")).select(F.col("_row.a").alias("_a"), F.col("_row.b").alias("_b")).distinct()
     rows = documents.withColumns({"_a": row_hash(documents), "_b": row_hash(documents, 1)}).dropDuplicates(["_a", "_b"])
-    return rows.join(first, ["_a", "_b"], "left_semi").select(*documents.columns)
+    return rows.join(first, ["_a", "_b"], "left_semi").select(*columns_of(documents))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

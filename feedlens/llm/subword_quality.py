@@ -115,14 +115,13 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
     def quality(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         logits, bias = table.value
         for batch in texts:
-            scores = np.zeros(len(batch))
-            for block in utf8.blocks(batch):
-                total, n = np.zeros(len(block.offsets) - 1), np.zeros(len(block.offsets) - 1)
+            total, n = np.zeros(len(batch)), np.zeros(len(batch))
+            for block in utf8.blocks(batch, in_pieces=True):
+                own = slice(block.first, block.first + len(block.offsets) - 1)
                 for ids, at in features(block):
-                    total += np.diff(np.concatenate([[0], np.cumsum(logits[ids], dtype=np.float64)])[at])
-                    n += np.diff(np.concatenate([[0], np.cumsum(ids > 0)])[at])
-                scores[block.first : block.first + len(n)] = 1 / (1 + np.exp(-bias - total / np.maximum(n, 1)))
-            yield pa.array(scores)
+                    total[own] += np.diff(np.concatenate([[0], np.cumsum(logits[ids], dtype=np.float64)])[at])
+                    n[own] += np.diff(np.concatenate([[0], np.cumsum(ids > 0)])[at])
+            yield pa.array(1 / (1 + np.exp(-bias - total / np.maximum(n, 1))))
 
     return documents.withColumn("quality_score", quality("text"))
 

@@ -46,8 +46,27 @@ class Block(NamedTuple):
     offsets: np.ndarray
 
 
-def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Split a string column into blocks; a null reads as an empty text."""
+def _pieces(row: int, text: np.ndarray, size: int) -> Iterator[Block]:
+    """A long text as several blocks, cut after white space, or after a character if there is none."""
+    start = 0
+    while start < len(text):
+        end = min(start + size, len(text))
+        if end < len(text):
+            spaces = np.flatnonzero(~NOT_SPACE[text[start:end]])
+            if len(spaces):
+                end = start + int(spaces[-1]) + 1
+            while text[end] & 0xC0 == 0x80:
+                end -= 1
+        yield Block(row, text[start:end], np.array([0, end - start]))
+        start = end
+
+
+def blocks(texts: pa.Array, size: int = BLOCK_BYTES, in_pieces: bool = False) -> Iterator[Block]:
+    """Split a string column into blocks; a null reads as an empty text.
+
+    With ``in_pieces``, a text longer than ``size`` comes as several blocks with the same
+    ``first``, for those who can add up what they find in each.
+    """
     if not len(texts):
         return
     texts = pc.fill_null(texts, "").cast(pa.large_string())
@@ -57,7 +76,10 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
     row = 0
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
-        yield Block(row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
+        if in_pieces and offsets[end] - offsets[row] > size:
+            yield from _pieces(row, data[offsets[row] : offsets[end]], size)
+        else:
+            yield Block(row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
         row = end
 
 
@@ -103,8 +125,17 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
 
 
 def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the byte strings ``data[start:end]``."""
-    return range_hashes(_BYTE_VALUES[data], starts, ends)
+    """64-bit hashes of the byte strings ``data[start:end]``, given in ascending order of their starts."""
+    if len(data) <= 2 * BLOCK_BYTES:
+        return range_hashes(_BYTE_VALUES[data], starts, ends)
+    # A long text is worked through in stretches, as every byte takes some 40 more while it is hashed.
+    hashes, at = np.empty(len(starts), np.uint64), 0
+    while at < len(starts):
+        to = int(np.searchsorted(starts, starts[at] + BLOCK_BYTES))
+        low, high = int(starts[at]), int(ends[at:to].max())
+        hashes[at:to] = range_hashes(_BYTE_VALUES[data[low:high]], starts[at:to] - low, ends[at:to] - low)
+        at = to
+    return hashes
 
 
 def rows_of(positions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
