@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm import decontaminate, language, mixing, sharding, simhash
+from feedlens.llm.rows import set_aside
 from feedlens.sources.tables import read_table
 from feedlens.workspace import new_run_folder
 
@@ -24,10 +25,11 @@ def keep_known_languages(spark: SparkSession, documents: DataFrame, root: str) -
     The model learns from the documents' own ``lang`` values; if there are none, no
     document can be recognised and none is kept.
     """
+    documents, restore = set_aside(documents, "doc_id", "text", "lang")
     model = language.fit(documents, documents.select("doc_id", "lang"))
     found = language.identify(documents, model)
     known = (F.col("language.lang") != language.UNKNOWN) & (F.col("language.certainty") >= MIN_LANGUAGE_CERTAINTY)
-    return found.where(known).select(*documents.columns)
+    return restore(found.where(known))
 
 
 def keep_one_of_near_copies(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
@@ -37,15 +39,17 @@ def keep_one_of_near_copies(spark: SparkSession, documents: DataFrame, root: str
 
 def drop_benchmark_passages(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
+    documents, restore = set_aside(documents, "text")
     judged = decontaminate.find_benchmark_passages(documents, read_table(spark, root, "benchmark"))
-    return judged.where(~decontaminate.is_contaminated()).select(*documents.columns)
+    return restore(judged.where(~decontaminate.is_contaminated()))
 
 
 def mix_to_target_weights(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Take each document as often as its source's weight asks for, in the order of the mix."""
+    documents, restore = set_aside(documents, "text", "source")
     sized = documents.withColumn("size", mixing.word_count())
     queued = mixing.queue_documents(sized, mixing.cycled_weights(documents))
-    return mixing.mixed_documents(queued).select(*documents.columns)
+    return restore(mixing.mixed_documents(queued))
 
 
 def deal_into_shards(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
