@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.plans import health, posting, quarantine, reach, reports, tags, text_reports
+from feedlens.plans import health, posting, quarantine, reach, reports, search, tags, text_reports
 from feedlens.plans.batch import batch_refresh as _batch_refresh
 from feedlens.plans.cleaning import clean_geo as _clean_geo
 from feedlens.plans.cleaning import clean_pin as _clean_pin
@@ -198,6 +198,13 @@ def poster_reach(spark: SparkSession, root: str) -> DataFrame:
     return reach.poster_reach(spark, path)
 
 
+def post_search_index(spark: SparkSession, root: str) -> DataFrame:
+    """The stored word index over titles, descriptions and tags, with weights for ranking."""
+    path = f"{new_run_folder(spark, 'post_search_index')}/index"
+    search.write_index(cleaned_feeds(spark, root, pin=list(search.TEXTS))["pin"], path)
+    return search.read_index(spark, path)
+
+
 def quarantine_messages(spark: SparkSession, root: str) -> DataFrame:
     """Rejected messages with their reason; accepted ones go, cleaned, to one table per feed."""
     return quarantine.quarantine_messages(spark, read_topics(spark, root), new_run_folder(spark, "quarantine"))

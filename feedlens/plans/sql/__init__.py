@@ -40,6 +40,8 @@ QUERIES = (
     "label_variants",
     "poster_activity",
     "related_tags",
+    "posting_sessions",
+    "follower_growth",
     "topic_landing",
     "scan_topic_json",
     "source_row_at_offset",
