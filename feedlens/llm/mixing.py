@@ -10,7 +10,7 @@ share falls to the others.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm.rows import columns_of, row_hash
@@ -61,24 +61,51 @@ def source_targets(sizes: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
     )
 
 
+def _budget_end(queue: DataFrame, budget: int, max_passes: int) -> Row | None:
+    """The first place in the global order of finish times that the budget doesn't reach; None if it reaches all.
+
+    All passes of all documents are range-sorted together. Totals per range tell in which
+    range the budget runs out, and only that range is summed row by row.
+    """
+    again = F.explode(F.sequence(F.lit(0), F.lit(max_passes - 1))).alias("_pass")
+    due = queue.where("_own.source_size > 0").select("*", again).select(_finish(F.col("_pass")).alias("finish"), "_order", "_tie", "size")
+    ranges = -(-max(1, queue.count()) * max_passes // ROWS_PER_SLICE)
+    due = due.repartitionByRange(ranges, "finish", "_order", "_tie").withColumn("_range", F.spark_partition_id()).checkpoint()
+    ahead = F.coalesce(F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    totals = due.groupBy("_range").agg(F.sum("size").alias("_size")).withColumn("_ahead", ahead)
+    last = totals.where(F.col("_ahead") + F.col("_size") > budget).orderBy("_range").first()
+    if last is None:
+        return None
+    so_far = Window.partitionBy("_range").orderBy("finish", "_order", "_tie").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spent = due.where(F.col("_range") == last["_range"]).withColumn("_spent", F.sum("size").over(so_far) + last["_ahead"])
+    return spent.where(F.col("_spent") > budget).orderBy("finish", "_order", "_tie").first()
+
+
+def _finish(number: Column | int) -> Column:
+    """Virtual finish time of a queued document in its source's pass ``number``, counted from 0."""
+    return (F.col("_due") + number * F.col("_own.source_size")) / F.col("_own.weight")
+
+
 def queue_documents(documents: DataFrame, weights: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
     """Add a column ``mix``: weight, source_size, target, finish and passes of every document; all rows stay.
 
     documents: ``source`` (null is a source of its own) and ``size`` in tokens, never
     null. weights: source and weight, above 0, for every source. ``finish`` is the
     virtual finish time in the first pass; ``passes`` says how many times (0 to
-    ``max_passes``) the document is due before the budget, the size of all documents
-    together, is spent. A source without any token takes each document once.
+    ``max_passes``) the document comes up before the budget, the size of all documents
+    together, is spent in the order of finish times over all sources. A source without
+    any token takes each document once.
 
     The order within a source follows from the rows' contents, so reruns agree; equal
     rows are interchangeable. A source is summed slice by slice, so a task sorts one
     slice of it however large the source is. An input column ``mix`` is replaced.
     """
     documents = documents.drop("mix")
-    slices = -(-max(1, documents.count()) // ROWS_PER_SLICE)
-    queued = documents.withColumns({"_source": _source_key(), "_order": row_hash(documents), "_tie": row_hash(documents, 1)})
-    queued = queued.withColumn("_slice", F.pmod("_order", F.lit(slices)))
-    sums = queued.groupBy("_source", "_slice").agg(F.sum("size").alias("_size"), F.first("source").alias("source")).checkpoint()
+    keyed = documents.withColumns({"_source": _source_key(), "_order": row_hash(documents), "_tie": row_hash(documents, 1)})
+    narrow = keyed.select("_source", "source", "_order", "_tie", "size").checkpoint()
+    slices = -(-max(1, narrow.count()) // ROWS_PER_SLICE)
+    which = F.pmod("_order", F.lit(slices))
+    sums = narrow.groupBy("_source", which.alias("_slice")).agg(F.sum("size").alias("_size"), F.first("source").alias("source")).checkpoint()
     sizes = sums.groupBy("_source").agg(F.sum("_size").alias("source_size"), F.first("source").alias("source"))
     sizes = sizes.join(weights.select(_source_key().alias("_source"), "weight"), "_source")
     ahead = Window.partitionBy("_source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -87,16 +114,23 @@ def queue_documents(documents: DataFrame, weights: DataFrame, max_passes: int =
     places = places.join(targets, "_source")
 
     within = Window.partitionBy("_source", "_slice").orderBy("_order", "_tie").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    due = F.col("_ahead") + F.sum("size").over(within)
-    passes = F.floor((F.col("_own.target") + 0.5 - F.col("_due")) / F.col("_own.source_size")) + 1
+
+    def line_up(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_slice", which).join(places, ["_source", "_slice"]).withColumn("_due", F.col("_ahead") + F.sum("size").over(within))
+
+    end = _budget_end(line_up(narrow), sums.agg(F.sum("_size")).first()[0] or 0, max_passes)
+    passes = F.lit(max_passes)
+    if end is not None:
+        place = F.struct(F.lit(end["finish"]), F.lit(end["_order"]), F.lit(end["_tie"]))
+        passes = sum((F.struct(_finish(k), "_order", "_tie") < place).cast("int") for k in range(max_passes))
     mix = F.struct(
         "_own.weight",
         "_own.source_size",
         "_own.target",
-        (F.col("_due") / F.col("_own.weight")).alias("finish"),
-        F.when(F.col("_own.source_size") == 0, 1).otherwise(F.greatest(F.lit(0), F.least(F.lit(max_passes), passes))).cast("int").alias("passes"),
+        _finish(0).alias("finish"),
+        F.when(F.col("_own.source_size") == 0, 1).otherwise(passes).cast("int").alias("passes"),
     )
-    return queued.join(places, ["_source", "_slice"]).withColumn("_due", due).select(*columns_of(documents), mix.alias("mix"))
+    return line_up(keyed).select(*columns_of(documents), mix.alias("mix"))
 
 
 def mixed_documents(queued: DataFrame) -> DataFrame:

@@ -263,6 +263,11 @@ def test_mix_meets_targets_and_limits(spark, monkeypatch):
         assert r.mix.target == pytest.approx(target[r.source]) and 0 <= r.mix.passes <= 3
         taken[r.source] += r["size"] * r.mix.passes
     assert all(abs(taken[s] - target[s]) <= 9 for s in sizes)
+    due = sorted((r.mix.finish + k * r.mix.source_size / r.mix.weight, k >= r.mix.passes, r["size"]) for r in rows for k in range(3))
+    cut = sum(not late for _, late, _ in due)
+    first_late = next(size for _, late, size in due if late and size)
+    assert max(f for f, late, _ in due if not late) <= min(f for f, late, _ in due if late)
+    assert 0 < cut and sum(taken.values()) <= sum(sizes.values()) < sum(taken.values()) + max(first_late, 9)
     assert sorted(map(str, queued.collect())) == sorted(map(str, rows))
     assert Counter(r.doc_id for r in mixing.mixed_documents(queued).collect()) == Counter({r.doc_id: r.mix.passes for r in rows if r.mix.passes})
 
