@@ -2,7 +2,8 @@
 
 Fingerprints that differ in at most 4 of 64 bits are linked. Of six groups of
 bits, two such fingerprints agree in at least two whole groups, so every pair
-meets in a bucket of fingerprints that share two groups. Within a bucket the
+meets in a bucket of fingerprints that share two groups; for billions of
+fingerprints there are more groups, of which more are shared. Within a bucket the
 fingerprints are sorted by their rank in Gray-code order, which puts similar ones
 side by side. Runs of neighbours form leaves, and runs of leaves form upper nodes;
 a node keeps the bits that all its members share. A search adds up the
@@ -16,6 +17,7 @@ to a member of its group, so a group of any size yields as many links as members
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +36,23 @@ MAX_BITS = 4
 FANOUT = 32
 SEED = 42
 
-#: Six groups of neighbouring bits; MAX_BITS differences leave at least two of them untouched.
-_GROUPS = [((1 << high) - (1 << low)) for low, high in ((0, 11), (11, 22), (22, 33), (33, 44), (44, 54), (54, 64))]
-_BUCKETS = [x | y for i, x in enumerate(_GROUPS) for y in _GROUPS[:i]]
+#: Fingerprints that a bucket may hold on average before the bits are cut into more groups.
+PER_BUCKET = 32
+MOST_GROUPS = 8
+
+
+def _bucket_masks(count: int) -> list[int]:
+    """Masks of the bits that a bucket's fingerprints share, for ``count`` fingerprints in all.
+
+    Of n groups of neighbouring bits, MAX_BITS differences leave n - MAX_BITS untouched.
+    More groups mean more shared bits, so smaller buckets, but also more of them.
+    """
+    groups = MAX_BITS + 2
+    while groups < MOST_GROUPS and count > PER_BUCKET << 64 * (groups - MAX_BITS) // groups:
+        groups += 1
+    edges = [64 * k // groups for k in range(groups + 1)]
+    masks = [(1 << high) - (1 << low) for low, high in pairwise(edges)]
+    return [sum(shared) for shared in combinations(masks, groups - MAX_BITS)]
 
 
 def _shingles(block: utf8.Block, size: int) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
@@ -168,7 +184,7 @@ def link_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must lie between 0 and {MAX_BITS}")
-    masks = [mask - (1 << 64) if mask >> 63 else mask for mask in _BUCKETS]
+    masks = [mask - (1 << 64) if mask >> 63 else mask for mask in _bucket_masks(fingerprints.count())]
     buckets = F.array(*(F.xxhash64(F.lit(k), F.col("fingerprint").bitwiseAND(F.lit(mask))) for k, mask in enumerate(masks)))
     return (
         fingerprints.select("fingerprint", F.explode(buckets).alias("bucket"))

@@ -104,7 +104,9 @@ def plain_simhash(text: str | None) -> int:
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
-def test_fingerprints_and_components_match_all_pairs(spark):
+@pytest.mark.parametrize("per_bucket", [simhash.PER_BUCKET, 0])
+def test_fingerprints_and_components_match_all_pairs(spark, monkeypatch, per_bucket):
+    monkeypatch.setattr(simhash, "PER_BUCKET", per_bucket)
     texts = made_up_texts(40)
     assert simhash.fingerprints(pa.array(texts)).tolist() == [plain_simhash(t) for t in texts]
     rng = random.Random(5)
