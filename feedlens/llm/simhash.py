@@ -74,18 +74,17 @@ def _shingles(block: utf8.Block, size: int) -> tuple[bytes, np.ndarray, np.ndarr
 
 def fingerprints(texts: pa.Array, size: int = SHINGLE_WORDS) -> np.ndarray:
     """64-bit SimHash of each text: a bit is set if it is set in over half of the shingles' hashes."""
-    out, digest = np.zeros(len(texts), np.uint64), xxhash.xxh64_digest
-    for block in utf8.blocks(texts):
+    ones, shingles, digest = np.zeros((len(texts), 64), np.int32), np.zeros(len(texts), np.int32), xxhash.xxh64_digest
+    for block in utf8.overlapping_blocks(texts, size - 1):
         text, starts, ends, rows = _shingles(block, size)
         if not len(rows):
             continue
         hashes = b"".join([digest(text[a:b], SEED) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)])
         bits = np.unpackbits(np.frombuffer(hashes, np.uint8).reshape(-1, 8), axis=1)
         begins = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
-        n = np.diff(np.append(begins, len(rows)))
-        most = 2 * np.add.reduceat(bits, begins, axis=0, dtype=np.int32) > n[:, None]
-        out[block.first + rows[begins]] = np.packbits(most, axis=1).view(">u8")[:, 0]
-    return out
+        ones[block.first + rows[begins]] += np.add.reduceat(bits, begins, axis=0, dtype=np.int32)
+        shingles[block.first + rows[begins]] += np.diff(np.append(begins, len(rows))).astype(np.int32)
+    return np.packbits(2 * ones > shingles[:, None], axis=1).view(">u8")[:, 0].astype(np.uint64)
 
 
 def _hash_texts(size: int):

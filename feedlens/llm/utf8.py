@@ -83,6 +83,34 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES, in_pieces: bool = False) ->
         row = end
 
 
+def overlapping_blocks(texts: pa.Array, words: int, size: int = BLOCK_BYTES) -> Iterator[Block]:
+    """Blocks in pieces for those who look at ``words`` + 1 neighbouring words at a time.
+
+    Each piece of a long text starts with the last ``words`` words of the piece before and
+    has at least one more, so every such neighbourhood lies in exactly one piece. White space
+    around and between words may be shorter than in the text.
+    """
+    waiting = None
+    for block in blocks(texts, size, in_pieces=True):
+        if waiting and waiting.first == block.first:
+            data, added = waiting.data, block.data
+            if not NOT_SPACE[added].any():
+                data, added = data[:0], np.append(data, np.uint8(0x20))
+            elif not NOT_SPACE[data[-1]]:
+                starts, _ = spans(NOT_SPACE[data], waiting.offsets)
+                if len(starts) > words:
+                    yield waiting
+                    data = data[starts[len(starts) - words] :] if words else data[:0]
+            data = np.concatenate([data, added])
+            waiting = Block(block.first, data, np.array([0, len(data)]))
+        else:
+            if waiting:
+                yield waiting
+            waiting = block
+    if waiting:
+        yield waiting
+
+
 def spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the maximal runs of true bytes; a run never crosses from one row to the next."""
     n = len(inside)

@@ -128,6 +128,16 @@ def test_fingerprints_and_components_match_all_pairs(spark, monkeypatch, per_buc
     assert {p: found.get(p, p) for p in signed} == group
 
 
+def test_fingerprints_of_texts_in_pieces():
+    rng = random.Random(6)
+    texts = ["a b", " " * 3_000_000 + "A b c", "x" * 2_500_000 + " " * 1_100_000 + "y z" + " " * 2_200_000, None]
+    for most in (9_000, 300_000, 1_500_000):
+        texts.append("".join(rng.choice("aBé") * rng.randint(1, most) + rng.choice([" ", "\n\t", " " * most]) for _ in range(40)))
+    texts.append(" ".join(f"w{k}" for k in range(3)) + " " * 1_050_000 + "last")
+    assert simhash.fingerprints(pa.array(texts)).tolist() == [plain_simhash(t) for t in texts]
+    assert simhash.fingerprints(pa.array([], pa.string())).tolist() == []
+
+
 def test_large_buckets_group_like_small_ones():
     rng = np.random.default_rng(7)
     centres = rng.integers(0, 1 << 62, 12, dtype=np.uint64)
